@@ -42,3 +42,33 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (``addPyFile``).
+
+    Needed before Python code of the package runs in tasks (``mapInPandas``).
+    The archive is staged under the shared root when that is a file-system
+    path; with object-store roots the package is expected to be submitted with
+    the application (``--py-files``) and nothing is added.  Done once per
+    application.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    target = new_run_dir(spark, "python-package")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    if "://" not in target:
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(
+            os.path.join(target, "platewise"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+        )
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from platewise.config import ship_package
 from platewise.schemas import REVIEW_ISSUES, REVIEW_REPLY, REVIEW_REPLY_COLUMNS
 
 # Keyword lists of the offline classifier.
@@ -121,6 +122,7 @@ def classify_with_model(
     which the task fails (Spark then retries the task).  Since a retried task
     calls the model again, store the replies before any mart reads them.
     """
+    ship_package(df.sparkSession)
     out_schema = T.StructType(df.schema.fields + [T.StructField(reply_col, T.StringType())])
 
     def run(batches: Iterator) -> Iterator:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = [
@@ -57,3 +59,15 @@ class RawTables:
 
     def review_annotations(self) -> DataFrame:
         return self.read("review_annotations")
+
+    def stream(self, name: str) -> DataFrame:
+        """Rows of ``name`` as a file stream (new files are new input).
+
+        A table stored as a single file is streamed through its folder with a
+        file-name filter; a table folder is streamed as is.
+        """
+        path = self.path(name)
+        reader = self.spark.readStream.schema(self.read(name).schema)
+        if "://" not in path and os.path.isfile(path):
+            return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        return reader.parquet(path)
