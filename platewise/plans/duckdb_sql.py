@@ -10,8 +10,7 @@ DuckDB session's zone, and means are rounded with integer arithmetic.
 from __future__ import annotations
 
 # Parse each message's value as a JSON object with the nine declared fields.
-BRONZE_ORDERS_CTE = r"""
-bronze_orders AS (
+_BRONZE_SELECT = r"""
   SELECT
     json_extract_string(j, '$.order_id') AS order_id,
     json_extract_string(j, '$.timestamp') AS "timestamp",
@@ -25,9 +24,16 @@ bronze_orders AS (
     json_extract_string(j, '$.order_status') AS order_status
   FROM (
     SELECT CASE WHEN json_valid(t) AND json_type(CAST(t AS JSON)) = 'OBJECT' THEN CAST(t AS JSON) END AS j
-    FROM (SELECT decode(value) AS t FROM order_messages)
-  )
-)"""
+    FROM (SELECT decode(value) AS t FROM @messages)
+  )"""
+
+
+def bronze_cte(name: str, messages: str) -> str:
+    """CTE ``name`` with the bronze rows of the message relation ``messages``."""
+    return f"\n{name} AS ({_BRONZE_SELECT.replace('@messages', messages)}\n)"
+
+
+BRONZE_ORDERS_CTE = bronze_cte("bronze_orders", "order_messages")
 
 # Live orders followed by history rows.
 BRONZE_WITH_HISTORY_CTE = BRONZE_ORDERS_CTE + r""",
