@@ -1,8 +1,9 @@
 """Learned review classifiers and agreement with human labels.
 
-Models are Spark ML pipelines: letter-run words and word pairs, hashed term
-frequencies weighted by IDF, then logistic regression (multinomial for
-sentiment, one binary model per issue).  Feature extraction and scoring run
+Models are Spark ML pipelines: letter-run words, hashed term frequencies
+weighted by IDF, then L1-regularised logistic regression (multinomial for
+sentiment, one binary model per issue).  The L1 penalty keeps few, telling
+words, which generalises well from a few hundred labels.  Feature extraction and scoring run
 in the executors; only the optimiser's coefficient vector lives on the driver.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,10 @@ LABELS = ["sentiment"] + [f"issue_{i}" for i in REVIEW_ISSUES]
 FEATURE_SPACE = 1 << 16
 
 
+def _classifier(**kwargs) -> LogisticRegression:
+    return LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=1.0, tol=1e-4, **kwargs)
+
+
 def is_held_out(review_id: F.Column) -> F.Column:
     """Reviews kept out of training: the id's last character is an even digit."""
     return F.substring(review_id, -1, 1).isin("0", "2", "4", "6", "8")
@@ -52,9 +57,7 @@ def labelled_texts(reviews: DataFrame, annotations: DataFrame) -> DataFrame:
 def _featurizer() -> list:
     return [
         RegexTokenizer(inputCol="review_text", outputCol="_words", pattern=r"[^\p{L}]+", toLowercase=True),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=FEATURE_SPACE),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=FEATURE_SPACE),
         IDF(inputCol="_tf", outputCol="features"),
     ]
 
@@ -65,7 +68,7 @@ def train_sentiment_model(labelled: DataFrame) -> tuple[PipelineModel, list[str]
     train = labelled.filter(F.col("sentiment").isNotNull() & ~F.col("held_out"))
     indexer = StringIndexer(inputCol="sentiment", outputCol="label").fit(train)
     model = Pipeline(
-        stages=_featurizer() + [LogisticRegression(family="multinomial", maxIter=100, regParam=0.001)]
+        stages=_featurizer() + [_classifier(family="multinomial")]
     ).fit(indexer.transform(train))
     return model, list(indexer.labels)
 
@@ -88,7 +91,7 @@ def train_issue_models(labelled: DataFrame) -> dict[str, PipelineModel]:
     try:
         for issue in REVIEW_ISSUES:
             data = featured.withColumn("label", F.col(f"issue_{issue}").cast("double"))
-            lr = LogisticRegression(maxIter=50, regParam=0.001).fit(data)
+            lr = _classifier().fit(data)
             models[issue] = PipelineModel(stages=[*features.stages, lr])
     finally:
         featured.unpersist()
