@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.config import ship_package
+from platewise.operators.evaluation import computed_once
 from platewise.schemas import REVIEW_ISSUES, REVIEW_REPLY, REVIEW_REPLY_COLUMNS
 
 # Keyword lists of the offline classifier.
@@ -84,8 +85,9 @@ def parse_reply(reply_text: Column) -> Column:
 
 def with_keyword_classification(df: DataFrame, text_col: str = "review_text") -> DataFrame:
     """Add ``analysis_json`` and the nine reply columns from the keyword classifier."""
-    reply = keyword_reply(F.col(text_col))
-    return df.withColumn("_reply", reply).select(
+    # The reply is evaluated once per row even when rules filter on it.
+    replied = computed_once(df, *[F.col(c) for c in df.columns], keyword_reply(F.col(text_col)).alias("_reply"))
+    return replied.select(
         *df.columns,
         reply_json(F.col("_reply")).alias("analysis_json"),
         *[F.col(f"_reply.{c}").alias(c) for c in REVIEW_REPLY_COLUMNS],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from platewise.functions.calendar import month_start, week_start
 from platewise.functions.numeric import mean_money
 from platewise.functions.parsing import decode_text, parse_order_payload, parse_order_time
+from platewise.operators.evaluation import computed_once
 from platewise.operators.joins import join_reference
 from platewise.operators.ranking import global_rank, lower_median, quintile_score
 from platewise.operators.selection import top_n_per_group, top_one_per_group
@@ -333,7 +334,8 @@ def daily_active_restaurants(orders_fact: DataFrame, restaurants_dim: DataFrame)
 
 def _parsed_order_time(bronze: DataFrame) -> DataFrame:
     ts = parse_order_time(F.col("timestamp"))
-    return bronze.withColumn("order_timestamp", ts).filter(F.col("order_timestamp").isNotNull())
+    timed = computed_once(bronze, *[F.col(c) for c in bronze.columns], ts.alias("order_timestamp"))
+    return timed.filter(F.col("order_timestamp").isNotNull())
 
 
 def payment_mix_by_day(bronze: DataFrame) -> DataFrame:
@@ -381,7 +383,7 @@ def late_arriving_messages(messages: DataFrame, late_after_seconds: int = 3600)
     """Per order date, messages, those reaching the broker over an hour after
     the order time, and the largest lag in seconds."""
     order_time = parse_order_time(parse_order_payload(decode_text(F.col("value"))).getField("timestamp"))
-    timed = messages.select(F.col("timestamp").alias("_broker"), order_time.alias("_order")).filter(
+    timed = computed_once(messages, F.col("timestamp").alias("_broker"), order_time.alias("_order")).filter(
         F.col("_order").isNotNull()
     )
     lag_micros = F.unix_micros("_broker") - F.unix_micros("_order")

@@ -17,9 +17,9 @@ def bronze_orders(messages: DataFrame) -> DataFrame:
     on a batch read of the topic and on a stream alike.
     """
     payload = parse_order_payload(decode_text(F.col("value")))
-    return messages.select(payload.alias("o")).select(
-        *[F.col(f"o.{c}").alias(c) for c in BRONZE_ORDER_COLUMNS]
-    )
+    # The payload's fields are generator output, so filters on them never
+    # re-run the JSON parse.
+    return messages.select(F.inline(F.array(payload)))
 
 
 def backfill_historical_orders(bronze: DataFrame, history: DataFrame) -> DataFrame:

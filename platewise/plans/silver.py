@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from platewise.functions.calendar import weekday_name, weekend_flag
 from platewise.functions.classify import with_keyword_classification, with_model_classification
 from platewise.functions.parsing import parse_order_lines, parse_order_time, to_money
+from platewise.operators.evaluation import computed_once
 from platewise.operators.quality import QualityRules
 from platewise.operators.selection import first_per_key, nulls_last
 from platewise.schemas import BASE_TIER, LOYALTY_TIERS, ORDER_STATUSES, PAYMENT_METHODS, SENTIMENTS
@@ -71,20 +72,23 @@ def order_candidates(bronze: DataFrame) -> DataFrame:
         "order_status",
     )
     ts = F.col("order_timestamp")
-    return parsed.select(
-        "order_id",
-        "order_timestamp",
+    # Evaluated once: the rules filter these columns, and would otherwise
+    # re-run the time and line parsing for each rule.
+    return computed_once(
+        parsed,
+        F.col("order_id"),
+        ts.alias("order_timestamp"),
         F.to_date(ts).alias("order_date"),
         F.hour(ts).alias("order_hour"),
         weekday_name(ts).alias("day_of_week"),
         weekend_flag(ts).alias("is_weekend"),
-        "restaurant_id",
-        "customer_id",
-        "order_type",
+        F.col("restaurant_id"),
+        F.col("customer_id"),
+        F.col("order_type"),
         F.when(F.col("_lines").isNotNull(), F.size("_lines")).cast("int").alias("item_count"),
         to_money(F.col("total_amount")).alias("total_amount"),
-        "payment_method",
-        "order_status",
+        F.col("payment_method"),
+        F.col("order_status"),
     )
 
 

@@ -36,14 +36,28 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread rows over all cores when the stored table yields fewer read
+        tasks than that (a few large row groups).
+
+        Parsing JSON payloads and matching review text cost far more than
+        moving the raw rows once, so a small input is dealt round-robin over
+        the cores first.  An input that already has enough splits is left
+        as read, with no shuffle.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     def order_messages(self) -> DataFrame:
-        return self.read("order_messages")
+        return self.spread(self.read("order_messages"))
 
     def order_history(self) -> DataFrame:
-        return self.read("order_history")
+        return self.spread(self.read("order_history"))
 
     def reviews(self) -> DataFrame:
-        return self.read("reviews")
+        return self.spread(self.read("reviews"))
 
     def customers(self) -> DataFrame:
         return self.read("customers")
