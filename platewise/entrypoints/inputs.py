@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.config import ensure_utc
+from platewise.config import ensure_utc, shared_root
 from platewise.plans import bronze, silver
 from platewise.sources.tables import RawTables
 
@@ -15,10 +15,14 @@ class Inputs:
 
     Nothing is computed until a result is acted on; each accessor returns a
     fresh lazy plan, so Catalyst prunes columns and pushes filters per use.
+    A job that reads one fact several times materialises it once with
+    ``checkpoint()`` (the session's shared checkpoint folder) rather than
+    parsing the raw payloads again for every use.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         ensure_utc(spark)
+        shared_root(spark)
         self.spark = spark
         self.raw = RawTables(spark, base_dir)
 

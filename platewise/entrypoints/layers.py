@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.entrypoints.inputs import Inputs
-from platewise.plans import gold
+from platewise.plans import gold, silver
 
 
 def backfill_historical_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,9 +85,10 @@ def customer_item_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer 360 mart."""
     inputs = Inputs(spark, base_dir)
+    orders = inputs.fact_orders().checkpoint()
     return gold.customer_360(
-        inputs.dim_customers(),
-        inputs.fact_orders(),
+        silver.dim_customers(inputs.raw.customers(), orders),
+        orders,
         inputs.fact_order_items(),
         inputs.fact_reviews(),
         inputs.dim_restaurants(),

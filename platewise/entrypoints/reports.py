@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.entrypoints.inputs import Inputs
-from platewise.plans import analytics
+from platewise.plans import analytics, silver
 
 
 def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,9 +50,9 @@ def menu_price_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_total_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept orders whose total differs from their kept line subtotals."""
-    inputs = Inputs(spark, base_dir)
+    bronze_rows = Inputs(spark, base_dir).bronze_orders().checkpoint()
     return analytics.order_total_mismatches(
-        inputs.bronze_orders(), inputs.fact_orders(), inputs.fact_order_items()
+        bronze_rows, silver.fact_orders(bronze_rows), silver.fact_order_items(bronze_rows)
     )
 
 
@@ -69,8 +69,12 @@ def late_arriving_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def unknown_reference_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact rows naming restaurants or customers missing from the dimensions."""
     inputs = Inputs(spark, base_dir)
+    orders = inputs.fact_orders().checkpoint()
     return analytics.unknown_reference_report(
-        inputs.fact_orders(), inputs.fact_reviews(), inputs.dim_restaurants(), inputs.dim_customers()
+        orders,
+        inputs.fact_reviews().checkpoint(),
+        inputs.dim_restaurants(),
+        silver.dim_customers(inputs.raw.customers(), orders),
     )
 
 

@@ -73,7 +73,8 @@ def lower_median(df: DataFrame, group: Sequence[str], value: str, accuracy: int
 
     Returns ``group`` columns and ``median``.  NULL values are ignored.
     """
-    rows = df.filter(F.col(value).isNotNull()).select(*group, value)
+    # Several passes read the (group, value) rows: materialise them once.
+    rows = df.filter(F.col(value).isNotNull()).select(*group, value).checkpoint()
     margin = 3.0 / accuracy
     sketch = rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"),

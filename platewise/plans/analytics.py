@@ -43,6 +43,9 @@ def customer_rfm(orders_fact: DataFrame) -> DataFrame:
         "frequency",
         "monetary",
     )
+    # Read by three ranks and a count: materialise it once (reliable
+    # checkpoint in the shared checkpoint folder) instead of re-deriving it.
+    per_customer = per_customer.checkpoint()
     customers = per_customer.agg(F.count(F.lit(1))).scalar()
     ranked = global_rank(per_customer, "recency_days", descending=False, rank_col="_r")
     ranked = global_rank(ranked, "frequency", descending=True, rank_col="_f")
