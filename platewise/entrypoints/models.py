@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.config import new_run_dir
@@ -15,8 +16,12 @@ def train_review_sentiment_model(spark: SparkSession, base_dir: str) -> DataFram
     inputs = Inputs(spark, base_dir)
     labelled = models.labelled_texts(inputs.raw.reviews(), inputs.raw.review_annotations())
     model, classes = models.train_sentiment_model(labelled)
-    model.write().overwrite().save(new_run_dir(spark, "sentiment-model"))
-    return models.predict_sentiment(model, classes, models.review_texts(inputs.raw.reviews()))
+    path = new_run_dir(spark, "sentiment-model")
+    model.write().overwrite().save(path)
+    # Score with the stored model: it carries no training summary, whose
+    # references to the training session must not be shipped to tasks.
+    stored = PipelineModel.load(path)
+    return models.predict_sentiment(stored, classes, models.review_texts(inputs.raw.reviews()))
 
 
 def train_review_issue_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,9 +30,11 @@ def train_review_issue_model(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = models.labelled_texts(inputs.raw.reviews(), inputs.raw.review_annotations())
     issue_models = models.train_issue_models(labelled)
     root = new_run_dir(spark, "issue-models")
+    stored = {}
     for issue, model in issue_models.items():
         model.write().overwrite().save(f"{root}/{issue}")
-    return models.predict_issues(issue_models, models.review_texts(inputs.raw.reviews()))
+        stored[issue] = PipelineModel.load(f"{root}/{issue}")
+    return models.predict_issues(stored, models.review_texts(inputs.raw.reviews()))
 
 
 def classifier_agreement(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        # Twelve significant digits: sums of doubles may differ in the last
+        # bits with the order of addition.
+        return float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v != 0 else decimal.Decimal(0)
     if isinstance(v, dt.datetime):
