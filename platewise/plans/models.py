@@ -3,8 +3,9 @@
 Models are Spark ML pipelines: letter-run words, hashed term frequencies
 weighted by IDF, then L1-regularised logistic regression (multinomial for
 sentiment, one binary model per issue).  The L1 penalty keeps few, telling
-words, which generalises well from a few hundred labels.  Feature extraction and scoring run
-in the executors; only the optimiser's coefficient vector lives on the driver.
+words, which generalises well from a few hundred labels.  Feature extraction
+and scoring run in the executors; only the optimiser's coefficient vector
+lives on the driver.
 """
 
 from __future__ import annotations
