@@ -102,3 +102,41 @@ def test_restatement_rewrites_only_changed_dates(spark, medium_dir):
     assert sorted(mart.collect()) == sorted(after.collect())
     for d, stamp in stamps.items():
         assert os.path.getmtime(os.path.join(lake.path("gold", "sales_summary"), d)) == stamp
+
+
+def test_load_windows_drop_messages_beyond_the_watermark(spark):
+    import datetime as dt
+
+    from platewise.schemas import ORDER_MESSAGE
+    from platewise.sources.messages import drop_delivery, file_message_stream
+    from platewise.streaming import jobs
+
+    def order(i, when):
+        # An invented order payload, made up for the test.
+        return json.dumps({
+            "order_id": f"O{i}", "timestamp": when, "restaurant_id": "R1", "customer_id": "C1",
+            "order_type": "delivery", "items": [{"item_id": "I1", "name": "Tea", "category": "drink",
+            "quantity": 1, "unit_price": 3.0, "subtotal": 3.0}], "total_amount": 3.0,
+            "payment_method": "card", "order_status": "completed"}).encode()
+
+    deliveries = [
+        [order(1, "2024-03-02T10:05:00"), order(2, "2024-03-02T10:10:00")],
+        [order(3, "2024-03-02T14:00:00")],
+        [order(7, "2024-03-02T13:00:00")],
+        [order(4, "2024-03-02T10:07:00"), order(5, "2024-03-02T12:30:00")],
+        [order(6, "2024-03-02T18:00:00")],
+    ]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    for n, values in enumerate(deliveries):
+        rows = [(None, v, "orders", 0, n * 10 + k, dt.datetime(2024, 3, 2, 20, 0, n), 0) for k, v in enumerate(values)]
+        drop_delivery(spark.createDataFrame(rows, ORDER_MESSAGE), landing)
+    lake = Lakehouse(spark, os.path.join(root, "lake"), prefix=f"w_{uuid.uuid4().hex[:6]}_")
+    stream = file_message_stream(spark, landing, max_files_per_batch=1)
+    jobs.stream_restaurant_load_windows(stream, lake, "load", os.path.join(root, "checkpoint"))
+    got = {(r.window_start.strftime("%H:%M"), r.orders) for r in lake.read("gold", "load").collect()}
+    # Spark filters late rows with the watermark of the previous micro-batch:
+    # once 14:00 has been seen and one more batch has run, the watermark is
+    # 12:00, so 10:07 is dropped while 12:30 still counts.  Windows ending
+    # after 16:00 (the final watermark) are not final and not emitted.
+    assert got == {("10:00", 2), ("12:30", 1), ("13:00", 1), ("14:00", 1)}
