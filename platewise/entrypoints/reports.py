@@ -23,6 +23,11 @@ def customer_order_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.customer_order_gaps(Inputs(spark, base_dir).fact_orders(with_history=True))
 
 
+def customer_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers overdue by more than three mean gaps, history included."""
+    return analytics.customer_churn_risk(Inputs(spark, base_dir).fact_orders(with_history=True))
+
+
 def cohort_retention_by_join_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Join-month cohorts and their active members per later month."""
     inputs = Inputs(spark, base_dir)

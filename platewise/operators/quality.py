@@ -48,12 +48,14 @@ class QualityRules:
         ]
         return self.apply(df.observe(observation, *metrics))
 
-    def failure_counts(self, df: DataFrame) -> DataFrame:
-        """One row per rule: ``rule_name``, ``failed_rows``, ``total_rows`` and
-        ``kept_rows`` (rows passing every rule), in a single pass over ``df``."""
+    def failure_counts(self, df: DataFrame, by: list[str] | None = None) -> DataFrame:
+        """One row per rule (and per ``by`` group): ``rule_name``,
+        ``failed_rows``, ``total_rows`` and ``kept_rows`` (rows passing every
+        rule), in a single pass over ``df``."""
+        by = by or []
         aggs = [F.count(F.lit(1)).alias("total_rows"), F.count_if(self.all_pass()).alias("kept_rows")]
         aggs += [F.count_if(~self.passes(name)).alias(f"failed_{i}") for i, name in enumerate(self.rules)]
-        counts = df.agg(*aggs)
+        counts = df.groupBy(*by).agg(*aggs)
         per_rule = F.explode(
             F.array(
                 *[
@@ -62,6 +64,6 @@ class QualityRules:
                 ]
             )
         )
-        return counts.select(per_rule.alias("r"), "total_rows", "kept_rows").select(
-            "r.rule_name", "r.failed_rows", "total_rows", "kept_rows"
+        return counts.select(*by, per_rule.alias("r"), "total_rows", "kept_rows").select(
+            *by, "r.rule_name", "r.failed_rows", "total_rows", "kept_rows"
         )

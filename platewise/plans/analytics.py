@@ -97,6 +97,32 @@ def customer_order_gaps(orders_fact: DataFrame) -> DataFrame:
     )
 
 
+def customer_churn_risk(orders_fact: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Customers whose days since their last order exceed ``factor`` times
+    their mean gap between order dates (at least two distinct dates).
+
+    Days since the last order are counted to the latest order date of the
+    fact, a scalar subquery.
+    """
+    reference_day = orders_fact.agg(F.max("order_date")).scalar()
+    days = _customer_days(orders_fact)
+    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    per_customer = (
+        days.withColumn("_gap", F.datediff(F.col("order_date"), previous))
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("order_days"),
+            F.avg("_gap").alias("mean_gap_days"),
+            F.max("order_date").alias("last_order_date"),
+        )
+        .filter(F.col("order_days") >= 2)
+        .withColumn("days_since_last", F.datediff(reference_day, F.col("last_order_date")).cast("int"))
+    )
+    return per_customer.filter(F.col("days_since_last") > F.lit(factor) * F.col("mean_gap_days")).select(
+        "customer_id", "order_days", "mean_gap_days", "last_order_date", "days_since_last"
+    )
+
+
 def cohort_retention_by_join_month(customers_dim: DataFrame, orders_fact: DataFrame) -> DataFrame:
     """For each join-month cohort, members active in each later order month."""
     members = customers_dim.filter(F.col("join_date").isNotNull()).select(

@@ -505,3 +505,31 @@ UNION ALL SELECT 'dim_menu_items', 'silver', count(*) FROM dim_menu_items
 UNION ALL SELECT 'sales_summary', 'gold', count(DISTINCT order_date) FROM fact_orders
 UNION ALL SELECT 'customer_360', 'gold', count(*) FROM clean_customers
 UNION ALL SELECT 'restaurant_reviews', 'gold', count(*) FROM (SELECT DISTINCT restaurant_id FROM fact_reviews)"""
+
+ORDER_RULE_FAILURES_BY_DAY_SQL = f"WITH {FACTS_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT order_date, '{name}' AS rule_name, CAST(count_if(NOT coalesce({pred}, false)) AS BIGINT) AS failed_rows, "
+    f"CAST(count(*) AS BIGINT) AS total_rows, "
+    f"CAST(count_if(order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer_id IS NOT NULL "
+    f"AND restaurant_id IS NOT NULL AND coalesce(item_count > 0, false) "
+    f"AND coalesce(order_status IN ('completed', 'pending', 'ready', 'delivered', 'preparing', 'confirmed'), false) "
+    f"AND coalesce(payment_method IN ('cash', 'card', 'wallet'), false) AND coalesce(total_amount > 0, false)) AS BIGINT) AS kept_rows "
+    f"FROM order_candidates GROUP BY order_date"
+    for name, pred in _ORDER_RULES.items()
+)
+
+CUSTOMER_CHURN_RISK_SQL = f"""WITH {FACTS_WITH_HISTORY_CTES}, {_DAYS},
+gaps AS (
+  SELECT customer_id, order_date,
+    date_diff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap
+  FROM days
+),
+per AS (
+  SELECT customer_id, count(*) AS order_days, avg(gap) AS mean_gap_days, max(order_date) AS last_order_date
+  FROM gaps GROUP BY customer_id HAVING count(*) >= 2
+),
+scored AS (
+  SELECT *, CAST(date_diff('day', last_order_date, (SELECT max(order_date) FROM fact_orders)) AS INTEGER) AS days_since_last
+  FROM per
+)
+SELECT customer_id, CAST(order_days AS BIGINT) AS order_days, mean_gap_days, last_order_date, days_since_last
+FROM scored WHERE days_since_last > 3 * mean_gap_days"""
