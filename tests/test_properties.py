@@ -199,3 +199,22 @@ def test_restart_without_new_input_adds_nothing(spark, small_dir):
     for _ in range(2):
         jobs.ingest_order_stream(file_message_stream(spark, small_dir, "order_messages.parquet"), lake, checkpoint=checkpoint)
     assert lake.read("bronze", "orders").count() == Inputs(spark, small_dir).raw.order_messages().count()
+
+
+
+def test_supplied_model_is_called_once_per_review(spark, small_dir):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting_model():
+        rules = KeywordReplyModel()
+
+        def call(text):
+            calls.add(1)
+            return rules(text)
+
+        return call
+
+    reviews = Inputs(spark, small_dir).raw.reviews().select("review_id", "review_text")
+    labelled = with_model_classification(reviews, counting_model)
+    labelled.write.format("noop").mode("overwrite").save()
+    assert calls.value == reviews.filter(F.col("review_text").isNotNull()).count()
