@@ -48,6 +48,14 @@ class QualityRules:
         ]
         return self.apply(df.observe(observation, *metrics))
 
+    def apply_observed_stream(self, df: DataFrame, name: str) -> DataFrame:
+        """As ``apply_observed`` for a stream: the counts of each micro-batch
+        appear under ``name`` in the query progress (``observedMetrics``)."""
+        metrics = [F.count(F.lit(1)).alias("total_rows")] + [
+            F.count_if(~self.passes(rule)).alias(rule) for rule in self.rules
+        ]
+        return self.apply(df.observe(name, *metrics))
+
     def failure_counts(self, df: DataFrame, by: list[str] | None = None) -> DataFrame:
         """One row per rule (and per ``by`` group): ``rule_name``,
         ``failed_rows``, ``total_rows`` and ``kept_rows`` (rows passing every

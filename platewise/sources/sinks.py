@@ -89,11 +89,14 @@ class Lakehouse:
         """Rows appended to a layer table since the stream's last checkpoint."""
         return self.spark.readStream.schema(like.schema).parquet(self.path(layer, name))
 
-    def append_stream(self, stream: DataFrame, layer: str, name: str, checkpoint: str | None = None) -> None:
+    def append_stream(self, stream: DataFrame, layer: str, name: str, checkpoint: str | None = None) -> dict:
         """Append a stream to the table and process everything available now.
 
         Progress is recorded in the checkpoint, so a later call appends only
-        input that arrived since.
+        input that arrived since.  Returns the observed metrics of the run,
+        summed over its recent micro-batches (Spark keeps the last
+        ``spark.sql.streaming.numRecentProgressUpdates``), as name -> metric ->
+        value.
         """
         query = (
             stream.writeStream.format("parquet")
@@ -107,3 +110,10 @@ class Lakehouse:
         if query.exception() is not None:
             raise query.exception()
         self.register(layer, name)
+        totals: dict = {}
+        for progress in query.recentProgress:
+            for metric_set, row in (progress.observedMetrics or {}).items():
+                bucket = totals.setdefault(metric_set, {})
+                for key, value in row.asDict().items():
+                    bucket[key] = bucket.get(key, 0) + (value or 0)
+        return totals
