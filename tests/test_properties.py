@@ -10,7 +10,6 @@ import random
 import tempfile
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from platewise.entrypoints import estimates, layers, models, quality
