@@ -38,6 +38,9 @@ def global_rank(
         .agg(F.count(F.lit(1)).alias("_rows"))
         .repartitionByRange(ranges, order)
         .withColumn("_range", F.spark_partition_id())
+        # Range bounds come from a sample: materialise the ranged table once
+        # so that both passes below see the same assignment of values.
+        .checkpoint()
     )
     before_in_range = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(before_in_range), F.lit(0)))

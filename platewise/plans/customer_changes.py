@@ -48,6 +48,8 @@ def landing_order_runs(changes: DataFrame, runs: int) -> list[DataFrame]:
     Landing order is the table's row order (``monotonically_increasing_id``
     over the stored files); cut points are approximate quantiles of it.
     """
+    if runs <= 1:
+        return [changes]
     ordered = changes.withColumn("_landing", F.monotonically_increasing_id())
     cuts = ordered.approxQuantile("_landing", [i / runs for i in range(1, runs)], 0.01)
     bounds = [None, *cuts, None]

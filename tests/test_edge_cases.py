@@ -265,3 +265,23 @@ def test_empty_inputs_give_empty_outputs_with_schemas(spark):
         "order_date", "total_orders", "total_revenue", "avg_order_value", "unique_customers",
         "unique_restaurants", "dine_in_orders", "takeaway_orders", "delivery_orders",
     ]
+
+
+def test_restaurant_dimension_trims_and_keeps_latest(spark):
+    # Restaurant rows made up for the test.
+    rows = [
+        ("R1", "Alpha", "Oslo", "thai", dt.datetime(2024, 1, 1)),
+        (" R1 ", "  Alpha ", "Oslo", "thai", dt.datetime(2024, 1, 1)),
+        ("R2", "Beta", "Rome", " Italian", dt.datetime(2024, 1, 1)),
+        ("R2", "Beta", "Milan", "italian", dt.datetime(2024, 2, 1)),
+        (None, "Nameless", "Oslo", "thai", dt.datetime(2024, 1, 1)),
+        ("  ", "Blank", "Oslo", "thai", dt.datetime(2024, 1, 1)),
+    ]
+    df = spark.createDataFrame(
+        [(i, n, c, k, None, True, u) for i, n, c, k, u in rows],
+        "restaurant_id string, name string, city string, cuisine string, opened_date date, is_active boolean, updated_at timestamp",
+    )
+    out = {r.restaurant_id: r for r in silver.dim_restaurants(df).collect()}
+    assert set(out) == {"R1", "R2"}
+    assert (out["R1"].name, out["R1"].city) == ("Alpha", "Oslo")
+    assert (out["R2"].city, out["R2"].cuisine) == ("Milan", "italian")

@@ -217,3 +217,14 @@ def test_supplied_model_is_called_once_per_review(spark, small_dir):
     labelled = with_model_classification(reviews, counting_model)
     labelled.write.format("noop").mode("overwrite").save()
     assert calls.value == reviews.filter(F.col("review_text").isNotNull()).count()
+
+
+def test_incremental_changes_do_not_depend_on_run_splits(spark, medium_dir):
+    from platewise.plans.customer_changes import apply_changes_in_runs, apply_customer_changes_once, landing_order_runs
+
+    raw = Inputs(spark, medium_dir).raw
+    once = sorted(apply_customer_changes_once(raw.customers(), raw.customer_changes()).collect())
+    for runs in (1, 2, 5):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        got = apply_changes_in_runs(spark, raw.customers(), landing_order_runs(raw.customer_changes(), runs), root)
+        assert sorted(got.collect()) == once
