@@ -16,7 +16,7 @@ class Inputs:
     Nothing is computed until a result is acted on; each accessor returns a
     fresh lazy plan, so Catalyst prunes columns and pushes filters per use.
     A job that reads one fact several times materialises it once with
-    ``checkpoint()`` (the session's shared checkpoint folder) rather than
+    ``config.materialize`` (a checkpoint in the shared folder) rather than
     parsing the raw payloads again for every use.
     """
 

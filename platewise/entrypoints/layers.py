@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.config import materialize
 from platewise.entrypoints.inputs import Inputs
 from platewise.plans import gold, silver
 
@@ -85,7 +86,7 @@ def customer_item_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer 360 mart."""
     inputs = Inputs(spark, base_dir)
-    orders = inputs.fact_orders().checkpoint()
+    orders = materialize(inputs.fact_orders())
     return gold.customer_360(
         silver.dim_customers(inputs.raw.customers(), orders),
         orders,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.config import materialize
 from platewise.entrypoints.inputs import Inputs
 from platewise.plans import analytics, silver
 
@@ -55,7 +56,7 @@ def menu_price_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_total_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept orders whose total differs from their kept line subtotals."""
-    bronze_rows = Inputs(spark, base_dir).bronze_orders().checkpoint()
+    bronze_rows = materialize(Inputs(spark, base_dir).bronze_orders())
     return analytics.order_total_mismatches(
         bronze_rows, silver.fact_orders(bronze_rows), silver.fact_order_items(bronze_rows)
     )
@@ -74,10 +75,10 @@ def late_arriving_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def unknown_reference_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact rows naming restaurants or customers missing from the dimensions."""
     inputs = Inputs(spark, base_dir)
-    orders = inputs.fact_orders().checkpoint()
+    orders = materialize(inputs.fact_orders())
     return analytics.unknown_reference_report(
         orders,
-        inputs.fact_reviews().checkpoint(),
+        materialize(inputs.fact_reviews()),
         inputs.dim_restaurants(),
         silver.dim_customers(inputs.raw.customers(), orders),
     )

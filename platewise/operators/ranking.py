@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.config import materialize
+
 
 def global_rank(
     df: DataFrame,
@@ -38,10 +40,10 @@ def global_rank(
         .agg(F.count(F.lit(1)).alias("_rows"))
         .repartitionByRange(ranges, order)
         .withColumn("_range", F.spark_partition_id())
-        # Range bounds come from a sample: materialise the ranged table once
-        # so that both passes below see the same assignment of values.
-        .checkpoint()
     )
+    # Range bounds come from a sample: materialise the ranged table once so
+    # that both passes below see the same assignment of values.
+    counts = materialize(counts)
     before_in_range = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(before_in_range), F.lit(0)))
     # One row per range: the offsets table has at most ``ranges`` rows.
@@ -77,7 +79,7 @@ def lower_median(df: DataFrame, group: Sequence[str], value: str, accuracy: int
     Returns ``group`` columns and ``median``.  NULL values are ignored.
     """
     # Several passes read the (group, value) rows: materialise them once.
-    rows = df.filter(F.col(value).isNotNull()).select(*group, value).checkpoint()
+    rows = materialize(df.filter(F.col(value).isNotNull()).select(*group, value))
     margin = 3.0 / accuracy
     sketch = rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"),

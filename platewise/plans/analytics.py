@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.config import materialize
 from platewise.functions.calendar import month_start, week_start
 from platewise.functions.numeric import mean_money
 from platewise.functions.parsing import decode_text, parse_order_payload, parse_order_time
@@ -45,7 +46,7 @@ def customer_rfm(orders_fact: DataFrame) -> DataFrame:
     )
     # Read by three ranks and a count: materialise it once (reliable
     # checkpoint in the shared checkpoint folder) instead of re-deriving it.
-    per_customer = per_customer.checkpoint()
+    per_customer = materialize(per_customer)
     customers = per_customer.agg(F.count(F.lit(1))).scalar()
     ranked = global_rank(per_customer, "recency_days", descending=False, rank_col="_r")
     ranked = global_rank(ranked, "frequency", descending=True, rank_col="_f")
