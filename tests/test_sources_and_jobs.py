@@ -140,3 +140,18 @@ def test_load_windows_drop_messages_beyond_the_watermark(spark):
     # 12:00, so 10:07 is dropped while 12:30 still counts.  Windows ending
     # after 16:00 (the final watermark) are not final and not emitted.
     assert got == {("10:00", 2), ("12:30", 1), ("13:00", 1), ("14:00", 1)}
+
+
+def test_refresh_twice_into_one_lakehouse_gives_the_same_tables(spark, small_dir):
+    from platewise.plans.refresh import refresh_layers, refresh_report
+    from platewise.sources.tables import RawTables
+
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix=f"twice_{uuid.uuid4().hex[:6]}_")
+    raw = RawTables(spark, small_dir)
+    first_checks = refresh_layers(raw, lake)
+    first = sorted(refresh_report(lake).collect())
+    refresh_layers(raw, lake)
+    assert sorted(refresh_report(lake).collect()) == first
+    assert first_checks["fact_orders"]["total_rows"] == dict((r.table_name, r.rows_written) for r in first)["bronze_orders"]
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {lake.table('gold', 'sales_summary')}").collect()}
+    assert props["quality"] == "gold"
