@@ -26,13 +26,17 @@ def global_rank(
     value: str,
     descending: bool = False,
     rank_col: str = "rank",
-    ranges: int = 64,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows with a strictly better value.
 
     Ties share the smallest rank, as SQL ``rank()`` over the whole table.
-    Rows whose value is NULL get a NULL rank.
+    Rows whose value is NULL get a NULL rank.  ``ranges`` (by default the
+    session's shuffle partitions) is the number of value ranges ranked in
+    parallel.
     """
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     counts = (
         df.filter(F.col(value).isNotNull())
