@@ -62,6 +62,14 @@ def order_total_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def delivery_fee_by_restaurant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delivery fee per restaurant, from orders whose lines were all kept."""
+    bronze_rows = materialize(Inputs(spark, base_dir).bronze_orders())
+    return analytics.delivery_fee_by_restaurant(
+        bronze_rows, silver.fact_orders(bronze_rows), silver.fact_order_items(bronze_rows)
+    )
+
+
 def duplicate_order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order ids sent in several messages."""
     return analytics.duplicate_order_messages(Inputs(spark, base_dir).bronze_orders())

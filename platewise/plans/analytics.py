@@ -244,16 +244,50 @@ def basket_size_distribution(orders_fact: DataFrame) -> DataFrame:
     return sizes.select("item_count", "orders", (F.col("orders") / all_orders).alias("share"), "avg_order_value")
 
 
-def order_total_mismatches(bronze: DataFrame, orders_fact: DataFrame, items_fact: DataFrame) -> DataFrame:
-    """Kept orders sent in exactly one message whose total differs from the sum
-    of their kept line subtotals (0 when no line was kept)."""
-    single = (
+def _single_message_orders(bronze: DataFrame) -> DataFrame:
+    """Order ids that occur in exactly one bronze message."""
+    return (
         bronze.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("_messages"))
         .filter(F.col("_messages") == 1)
         .select("order_id")
     )
+
+
+def delivery_fee_by_restaurant(bronze: DataFrame, orders_fact: DataFrame, items_fact: DataFrame) -> DataFrame:
+    """Per restaurant, the delivery fee its orders carry: order total minus
+    line subtotals, over kept delivery orders sent in one message whose every
+    line was kept.  Reports the orders used and the fee's exact lower median,
+    minimum and maximum."""
+    lines = items_fact.groupBy("order_id").agg(
+        F.sum("item_subtotal").alias("_lines_total"), F.count(F.lit(1)).alias("_kept_lines")
+    )
+    fees = (
+        orders_fact.filter(F.col("order_type") == "delivery")
+        .join(_single_message_orders(bronze), "order_id", "left_semi")
+        .join(lines, "order_id")
+        .filter(F.col("_kept_lines") == F.col("item_count"))
+        .select("restaurant_id", (F.col("total_amount") - F.col("_lines_total")).alias("fee"))
+    )
+    stats = fees.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("delivery_orders"), F.min("fee").alias("min_fee"), F.max("fee").alias("max_fee")
+    )
+    medians = lower_median(fees, ["restaurant_id"], "fee").withColumnRenamed("restaurant_id", "_rid")
+    joined = stats.join(medians, stats["restaurant_id"].eqNullSafe(F.col("_rid")), "left")
+    return joined.select(
+        "restaurant_id",
+        "delivery_orders",
+        F.col("median").cast("decimal(21,2)").alias("median_fee"),
+        "min_fee",
+        "max_fee",
+    )
+
+
+def order_total_mismatches(bronze: DataFrame, orders_fact: DataFrame, items_fact: DataFrame) -> DataFrame:
+    """Kept orders sent in exactly one message whose total differs from the sum
+    of their kept line subtotals (0 when no line was kept)."""
+    single = _single_message_orders(bronze)
     orders = orders_fact.join(single, "order_id", "left_semi").select(
         "order_id", F.col("total_amount").alias("order_total")
     )

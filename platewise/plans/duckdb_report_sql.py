@@ -533,3 +533,21 @@ scored AS (
 )
 SELECT customer_id, CAST(order_days AS BIGINT) AS order_days, mean_gap_days, last_order_date, days_since_last
 FROM scored WHERE days_since_last > 3 * mean_gap_days"""
+
+DELIVERY_FEE_BY_RESTAURANT_SQL = f"""WITH {FACTS_CTES},
+single AS (SELECT order_id FROM bronze_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) = 1),
+lines AS (SELECT order_id, sum(item_subtotal) AS s, count(*) AS n FROM fact_order_items GROUP BY order_id),
+fees AS (
+  SELECT o.restaurant_id, o.total_amount - l.s AS fee
+  FROM fact_orders o JOIN single ON o.order_id = single.order_id JOIN lines l ON o.order_id = l.order_id
+  WHERE o.order_type = 'delivery' AND l.n = o.item_count
+),
+ranked AS (
+  SELECT restaurant_id, fee, row_number() OVER (PARTITION BY restaurant_id ORDER BY fee) AS rn,
+    count(*) OVER (PARTITION BY restaurant_id) AS n
+  FROM fees
+)
+SELECT restaurant_id, CAST(max(n) AS BIGINT) AS delivery_orders,
+  CAST(max(CASE WHEN rn = (n + 1) // 2 THEN fee END) AS DECIMAL(21,2)) AS median_fee,
+  CAST(min(fee) AS DECIMAL(21,2)) AS min_fee, CAST(max(fee) AS DECIMAL(21,2)) AS max_fee
+FROM ranked GROUP BY restaurant_id"""
