@@ -172,10 +172,14 @@ def item_pair_co_occurrence(items_fact: DataFrame, min_orders: int = 20) -> Data
     each basket (an order's distinct names) by an equi-join on the order id,
     so the work per order is bounded by its own number of lines.
     """
-    baskets = items_fact.select("order_id", "item_name").distinct()
+    # Baskets feed the support counts and both sides of the pair join:
+    # materialise them once (two narrow columns) instead of re-parsing.
+    baskets = materialize(items_fact.select("order_id", "item_name").distinct())
     support = baskets.groupBy("item_name").agg(F.count(F.lit(1)).alias("a_orders"))
     frequent = support.filter(F.col("a_orders") >= min_orders).select("item_name")
-    kept = join_reference(baskets, frequent, "item_name", "left_semi")
+    # Frequent names come from the menus, a bounded domain; adaptive execution
+    # broadcasts this side once its measured size is known.
+    kept = baskets.join(frequent, "item_name", "left_semi")
     a = kept.select("order_id", F.col("item_name").alias("item_a"))
     b = kept.select("order_id", F.col("item_name").alias("item_b"))
     pairs = a.join(b, "order_id").filter(F.col("item_a") < F.col("item_b"))
@@ -549,7 +553,8 @@ def review_delay_by_restaurant(orders_fact: DataFrame, reviews: DataFrame) -> Da
     """How long after the order reviews are written, per review restaurant:
     pair count, exact lower-median delay in hours and reviews dated early."""
     first_order = orders_fact.groupBy("order_id").agg(F.min("order_timestamp").alias("_ordered"))
-    pairs = (
+    # Counted and ranked separately: materialise the pairs once.
+    pairs = materialize(
         reviews.distinct()
         .filter(F.col("review_timestamp").isNotNull())
         .join(first_order, "order_id")
