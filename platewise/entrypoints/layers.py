@@ -86,11 +86,14 @@ def customer_item_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer 360 mart."""
     inputs = Inputs(spark, base_dir)
-    orders = materialize(inputs.fact_orders())
+    # Both facts come from one parse of the topic; the order fact, read four
+    # times, is kept as well.
+    bronze_rows = materialize(inputs.bronze_orders())
+    orders = materialize(silver.fact_orders(bronze_rows))
     return gold.customer_360(
         silver.dim_customers(inputs.raw.customers(), orders),
         orders,
-        inputs.fact_order_items(),
+        silver.fact_order_items(bronze_rows),
         inputs.fact_reviews(),
         inputs.dim_restaurants(),
     )
