@@ -10,6 +10,8 @@ lives on the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
@@ -20,7 +22,19 @@ from platewise.operators.selection import first_per_key
 from platewise.schemas import REVIEW_ISSUES
 
 LABELS = ["sentiment"] + [f"issue_{i}" for i in REVIEW_ISSUES]
-FEATURE_SPACE = 1 << 16
+# Hashed word buckets: review vocabulary runs to a few thousand words; each
+# optimiser iteration moves a dense gradient of this size.
+FEATURE_SPACE = 1 << 13
+# Training rows per partition: each optimiser iteration is one job over the
+# training set, so a few hundred labels should not be spread over many tasks.
+ROWS_PER_TRAINING_PARTITION = 50_000
+
+
+def _sized_for_training(df: DataFrame) -> DataFrame:
+    """Coalesce a training set to partitions of about 50,000 rows."""
+    rows = df.count()
+    wanted = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
 
 
 def _classifier(**kwargs) -> LogisticRegression:
@@ -66,11 +80,14 @@ def _featurizer() -> list:
 def train_sentiment_model(labelled: DataFrame) -> tuple[PipelineModel, list[str]]:
     """Fit on labelled reviews that are not held out; returns the model and
     the label of each class index."""
-    train = labelled.filter(F.col("sentiment").isNotNull() & ~F.col("held_out"))
-    indexer = StringIndexer(inputCol="sentiment", outputCol="label").fit(train)
-    model = Pipeline(
-        stages=_featurizer() + [_classifier(family="multinomial")]
-    ).fit(indexer.transform(train))
+    train = _sized_for_training(labelled.filter(F.col("sentiment").isNotNull() & ~F.col("held_out"))).persist()
+    try:
+        indexer = StringIndexer(inputCol="sentiment", outputCol="label").fit(train)
+        model = Pipeline(
+            stages=_featurizer() + [_classifier(family="multinomial")]
+        ).fit(indexer.transform(train))
+    finally:
+        train.unpersist()
     return model, list(indexer.labels)
 
 
@@ -87,7 +104,9 @@ def train_issue_models(labelled: DataFrame) -> dict[str, PipelineModel]:
     train = labelled.filter(F.col("sentiment").isNotNull() & ~F.col("held_out"))
     features = Pipeline(stages=_featurizer()).fit(train)
     # Four models read the same features: keep them (memory, spilling to disk).
-    featured = features.transform(train).select("features", *[f"issue_{i}" for i in REVIEW_ISSUES]).persist()
+    featured = _sized_for_training(
+        features.transform(train).select("features", *[f"issue_{i}" for i in REVIEW_ISSUES])
+    ).persist()
     models = {}
     try:
         for issue in REVIEW_ISSUES:
