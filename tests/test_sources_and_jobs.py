@@ -155,3 +155,18 @@ def test_refresh_twice_into_one_lakehouse_gives_the_same_tables(spark, small_dir
     assert first_checks["fact_orders"]["total_rows"] == dict((r.table_name, r.rows_written) for r in first)["bronze_orders"]
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {lake.table('gold', 'sales_summary')}").collect()}
     assert props["quality"] == "gold"
+
+
+def test_streamed_facts_equal_batch_facts(spark, small_dir):
+    from platewise.entrypoints.inputs import Inputs as RawInputs
+    from platewise.plans.refresh import refresh_layers
+    from platewise.sources.tables import RawTables
+
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix=f"sb_{uuid.uuid4().hex[:6]}_")
+    refresh_layers(RawTables(spark, small_dir), lake)
+    inputs = RawInputs(spark, small_dir)
+    batch_items = silver.fact_order_items(inputs.bronze_orders(with_history=True))
+    batch_reviews = silver.fact_reviews(inputs.raw.reviews())
+    for name, batch in (("fact_order_items", batch_items), ("fact_reviews", batch_reviews)):
+        streamed = lake.read("silver", name).select(*batch.columns)
+        assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
