@@ -449,7 +449,8 @@ def duplicate_order_messages(bronze: DataFrame) -> DataFrame:
 
 def late_arriving_messages(messages: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per order date, messages, those reaching the broker over an hour after
-    the order time, and the largest lag in seconds."""
+    the order time (compared exactly, in microseconds), and the largest lag
+    in whole seconds (rounded down)."""
     order_time = parse_order_time(parse_order_payload(decode_text(F.col("value"))).getField("timestamp"))
     timed = computed_once(messages, F.col("timestamp").alias("_broker"), order_time.alias("_order")).filter(
         F.col("_order").isNotNull()
