@@ -38,7 +38,9 @@ def parse_order_lines(items_text: Column) -> Column:
 def parse_order_time(text: Column) -> Column:
     """Order time text to a timestamp; text without a zone is read as UTC
     (the session zone), any other form gives NULL."""
-    return F.when(text.rlike(ORDER_TIME_PATTERN), text.try_cast("timestamp"))
+    # Spark's cast needs seconds when a zone follows the time: 10:05Z -> 10:05:00Z.
+    with_seconds = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2")
+    return F.when(text.rlike(ORDER_TIME_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def to_money(amount: Column) -> Column:
