@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def pair_blocks(rows: DataFrame, cell: str, size: str, member: str, limit: int)
     return paired.withColumn("group", group).withColumn("side", side).drop("_blocks", "_own", "_other")
 
 
+def single_blocks(rows: DataFrame, cell: str, size: str, member: str, limit: int) -> DataFrame:
+    """Like :func:`pair_blocks`, but blocks are only compared within themselves.
+    Members of different cells meet in other blocks each time."""
+    block = F.pmod(F.xxhash64(member, cell), F.ceil(F.col(size) / limit))
+    return rows.withColumn("group", F.xxhash64(cell, block)).withColumn("side", F.lit(0))
+
+
 def map_groups(rows: DataFrame, function: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
     """Apply ``function`` to the rows of each ``group``.
 
@@ -55,6 +63,19 @@ def map_groups(rows: DataFrame, function: Callable[[pa.Table], pa.Table | None],
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(run, schema)
 
 
+def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows of one group, the first row that the links
+    between ``left`` and ``right`` lead to."""
+    first = np.arange(count)
+    while True:
+        before = first.copy()
+        np.minimum.at(first, left, before[right])
+        np.minimum.at(first, right, before[left])
+        first = first[first]
+        if (first == before).all():
+            return first
+
+
 def _apply(function: Callable[[pa.Table], pa.Table | None], held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     result = function(pa.Table.from_batches(held))
     if result is not None and len(result):

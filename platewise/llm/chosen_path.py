@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.blocks import map_groups, pair_blocks
+from platewise.llm.blocks import map_groups, pair_blocks, single_blocks, smallest_reachable
 from platewise.llm.components import connected_components, smallest_ids
 from platewise.llm.storage import ROW_KEYS, Workspace, retain, row_keys, splittable
 from platewise.llm.wordhash import U64, mix, shingle_set
@@ -43,11 +43,12 @@ class JoinSettings:
     levels: int = 6
     leaf: int = 200
     hashes: int = 64
+    fine_hashes: int = 256
 
-    @property
-    def promising(self) -> float:
+    def promising(self, hashes: int) -> float:
+        """Three standard errors below the threshold, for sketches this long."""
         share = self.percent / 100
-        return share - 3 * (share * (1 - share) / self.hashes) ** 0.5
+        return share - 3 * (share * (1 - share) / hashes) ** 0.5
 
 
 def sketch(shingles: np.ndarray, hashes: int) -> np.ndarray:
@@ -120,37 +121,53 @@ def _branch(members: DataFrame, settings: JoinSettings, roots: bool = False) ->
     return members.mapInArrow(run, "class binary, node long")
 
 
-def _leaves(classes: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
-    """``(class, node, size)`` of all nodes to compare, of two sets or more."""
-    found = None
+def _first_level(classes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``(node, class, size)`` of the nodes below the roots that hold two sets or more."""
     level = _branch(classes.select("class", "sketch"), settings, roots=True)
+    sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    return level.join(splittable(sizes), "node")
+
+
+def _leaves(members: DataFrame, classes: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
+    """``(node, class, root, size)`` of the nodes to compare, given ``(node,
+    class, root)`` of the first level.  Nodes whose sets all have the same root
+    are connected and are dropped, so a large group of near-duplicates does not
+    branch on and on."""
+    found = None
     for depth in range(1, settings.levels + 1):
-        sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        members = work.save(level.join(splittable(sizes), "node"), f"level-{depth}")
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("root").alias("a"), F.max("root").alias("b"))
+        level = members.join(splittable(sizes.where("a <> b").select("node", "size")), "node")
+        level = work.save(level, f"level-{depth}")
         last = depth == settings.levels
-        leaves = members if last else members.where(F.col("size") <= settings.leaf)
+        leaves = level if last else level.where(F.col("size") <= settings.leaf)
         found = leaves if found is None else found.unionByName(leaves)
-        large = members.where(F.col("size") > settings.leaf)
+        large = level.where(F.col("size") > settings.leaf)
         if last or large.isEmpty():
-            break
-        level = _branch(large.join(classes.select("class", "sketch"), "class"), settings)
-    return found
+            return found
+        roots = large.select("class", "root").distinct()
+        below = _branch(large.join(classes.select("class", "sketch"), "class"), settings)
+        members = below.distinct().join(roots, "class")
 
 
-def _agreement(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _agreement(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
     """Share of equal sketch positions for all pairs of a group that are to be
-    compared in it (elsewhere 0), and the classes in the order of the rows."""
+    compared in it (elsewhere 0), the classes in the order of the rows, and the
+    number of positions."""
     classes = np.array(group["class"].to_pylist(), dtype=object)
     sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint32).reshape(len(classes), -1)
     side = group["side"].to_numpy()
-    alike = np.zeros((len(classes), len(classes)), np.float32)
-    for column in sketches.T:
-        alike += column[:, None] == column
-    alike /= sketches.shape[1]
+    count, width = sketches.shape
+    if count <= 32:
+        alike = (sketches[:, None] == sketches).mean(axis=2)
+    else:
+        alike = np.zeros((count, count), np.float32)
+        for column in sketches.T:
+            alike += column[:, None] == column
+        alike /= width
     np.fill_diagonal(alike, 0)
     if side[0] != 0:
         alike[side[:, None] == side] = 0
-    return alike, classes
+    return alike, classes, width
 
 
 def _nearest(settings: JoinSettings):
@@ -158,8 +175,8 @@ def _nearest(settings: JoinSettings):
     before it that look similar enough, or null."""
 
     def run(group: pa.Table) -> pa.Table | None:
-        alike, classes = _agreement(group)
-        active = np.flatnonzero((alike >= settings.promising).any(axis=1))
+        alike, classes, width = _agreement(group)
+        active = np.flatnonzero((alike >= settings.promising(width)).any(axis=1))
         if not len(active):
             return None
         partners = []
@@ -172,34 +189,75 @@ def _nearest(settings: JoinSettings):
     return run
 
 
-def _separate(settings: JoinSettings):
-    """Promising pairs of sets that no confirmed links connect yet."""
+def _undecided(settings: JoinSettings):
+    """The sets of a group that have a promising partner to which no confirmed
+    links lead yet."""
 
     def run(group: pa.Table) -> pa.Table | None:
         roots = np.array(group["root"].to_pylist(), dtype=object)
         if (roots == roots[0]).all():
             return None
-        alike, classes = _agreement(group)
-        left, right = np.nonzero(np.triu((alike >= settings.promising) & (roots[:, None] != roots)))
-        if not len(left):
-            return None
-        return pa.table({"a": pa.array(classes[left], pa.binary()), "b": pa.array(classes[right], pa.binary())})
+        alike, _, width = _agreement(group)
+        open_rows = ((alike >= settings.promising(width)) & (roots[:, None] != roots)).any(axis=1)
+        return group.select(["group", "side", "class"]).filter(pa.array(open_rows)) if open_rows.any() else None
 
     return run
 
 
-def _full_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
-    """``(class, shingles)`` of the named classes, from one document of each."""
+def _shared_shingles(sets: list[np.ndarray], cells: int = 20_000_000) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets, by products of incidence
+    matrices with up to ``cells`` cells each."""
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared, width = np.zeros((len(sets), len(sets))), max(1, cells // len(sets))
+    for start in range(0, int(column[-1]) + 1, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        holds = np.zeros((len(sets), int(column[high - 1]) - start + 1), np.float32)
+        holds[row[low:high], column[low:high] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _exact_links(settings: JoinSettings):
+    """Links within one group by full sets: each linked set with one to which
+    the group's links lead."""
+
+    def run(group: pa.Table) -> pa.Table | None:
+        sets = [one.values.to_numpy() for one in group["shingles"]]
+        sizes, side = np.array([len(one) for one in sets]), group["side"].to_numpy()
+        shared = _shared_shingles(sets)
+        linked = 100 * shared >= settings.percent * (sizes[:, None] + sizes - shared)
+        if side[0] != 0:
+            linked &= side[:, None] != side
+        left, right = np.nonzero(np.triu(linked, 1))
+        roots = smallest_reachable(len(sets), left, right)
+        rows = np.flatnonzero(roots != np.arange(len(sets)))
+        classes = group["class"]
+        return pa.table({"a": classes.take(pa.array(rows)), "b": classes.take(pa.array(roots[rows]))})
+
+    return run
+
+
+def _full_sets(docs: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``(class, shingles, sketch)`` of the named classes, from one document of
+    each, with fine sketches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py(), words).view(np.int64) for text in batch["text"]]
+            sets = [shingle_set(text.as_py(), settings.words) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["class"], pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"]
+                [
+                    batch["class"],
+                    pa.array([one.view(np.int64) for one in sets], pa.list_(pa.int64())),
+                    pa.array([sketch(one, settings.fine_hashes).tobytes() for one in sets], pa.binary()),
+                ],
+                ["class", "shingles", "sketch"],
             )
 
     texts = retain(docs.select("doc_id", "text"), classes.select("class", *ROW_KEYS))
-    return texts.select("class", "_doc.text").mapInArrow(run, "class binary, shingles array<long>")
+    return texts.select("class", "_doc.text").mapInArrow(run, "class binary, shingles array<long>, sketch binary")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -218,9 +276,9 @@ def group_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings())
     for the documents that bear the smallest id of their group.
 
     Equal sets are compared once, so a group of copies costs no more than one
-    document.  Links are confirmed in two passes: first one per set, then all
-    promising pairs that the links of the first pass leave apart, so that a large
-    group is joined without comparing all of its pairs in full.
+    document.  Links are confirmed in two passes: first one per set and tree, then
+    all promising pairs that the links of the first pass leave apart, so that a
+    large group is joined without comparing all of its pairs.
 
     A text with fewer words than a shingle is one shingle; a null or empty text
     or one without words is linked with nothing.  A null id counts only where its
@@ -231,24 +289,25 @@ def group_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings())
     classes = work.save(rows.where("class is not null").dropDuplicates(["class"]), "classes")
     firsts = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"))
 
-    leaves = _leaves(classes, settings, work)
-    groups = pair_blocks(
-        leaves.join(classes.select("class", "sketch"), "class"), "node", "size", "class", settings.leaf
-    )
-    near = work.save(map_groups(groups, _nearest(settings), "a binary, b binary").distinct(), "near")
-    active = near.select(F.col("a").alias("class")).distinct()
-    sets = work.save(
-        _full_sets(docs, classes.join(splittable(active), "class", "left_semi"), settings.words), "sets"
-    )
+    sketches = classes.select("class", "sketch")
+    members = work.save(_first_level(classes, settings), "members")
+    blocks = single_blocks(members.join(sketches, "class"), "node", "size", "class", settings.leaf)
+    near = work.save(map_groups(blocks, _nearest(settings), "a binary, b binary").distinct(), "near")
+    crowded = members.where(F.col("size") > settings.leaf).select("class")
+    active = near.select(F.col("a").alias("class")).union(crowded).distinct()
+    sets = work.save(_full_sets(docs, classes.join(splittable(active), "class", "left_semi"), settings), "sets")
     links = work.save(_confirmed(near.where("b is not null"), sets, settings.percent), "links")
 
-    joined = connected_components(links, work, "first-pass")
-    marked = groups.join(active, "class", "left_semi").join(
-        joined.withColumnRenamed("node", "class"), "class", "left"
+    joined = connected_components(links, work, "first-pass").withColumnRenamed("node", "class")
+    rooted = sets.select("class").distinct().join(joined, "class", "left")
+    rooted = members.select("node", "class").join(
+        splittable(rooted.select("class", F.coalesce("root", "class").alias("root"))), "class"
     )
-    marked = marked.withColumn("root", F.coalesce("root", "class"))
-    apart = work.save(map_groups(marked, _separate(settings), "a binary, b binary").distinct(), "apart")
-    links = links.union(_confirmed(apart, sets, settings.percent))
+    leaves = _leaves(rooted, classes, settings, work).join(sets.select("class", "sketch"), "class")
+    groups = pair_blocks(leaves, "node", "size", "class", settings.leaf)
+    undecided = work.save(map_groups(groups, _undecided(settings), "group long, side int, class binary"), "undecided")
+    late = undecided.join(sets.select("class", "shingles"), "class")
+    links = links.union(work.save(map_groups(late, _exact_links(settings), "a binary, b binary"), "late-links"))
     labels = work.save(smallest_ids(firsts, connected_components(links, work, "second-pass")), "labels")
     component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.join(labels, "class", "left").select(

@@ -1,14 +1,16 @@
 """Groups of linked rows, found on the cluster.
 
 Links are reduced to stars around the smallest node of each group by
-alternating two steps: every node passes its smallest neighbour to its larger
-neighbours, then to its smaller ones.  Each step is a grouped minimum and a
-join, so neither a group nor the list of links is ever in one place.
+alternating two steps: every link moves from its smaller end to that node's own
+smallest neighbour, then all smaller neighbours of a node are tied to the
+smallest of them.  Links are kept as pairs of rows, so neither a group nor the
+list of links is ever in one place, and the centre of a large group, on which
+most links end, is split by the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.storage import Workspace, splittable
@@ -22,17 +24,14 @@ def connected_components(links: DataFrame, work: Workspace, label: str = "compon
     step, before = 0, None
     while (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()) != before and now[0]:
         step, before = step + 1, now
-        both = stars.select(F.col("high").alias("node"), F.col("low").alias("near")).union(stars.select("low", "high"))
-        lowest = splittable(both.groupBy("node").agg(F.min("near").alias("least")))
-        outward = (
-            both.where("near > node")
-            .join(lowest, "node")
-            .select(F.col("near").alias("high"), F.least("node", "least").alias("low"))
-            .distinct()
+        smallest = stars.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("next"))
+        moved = stars.join(splittable(smallest), "low", "left").select("high", F.coalesce("next", "low").alias("low"))
+        least = F.min("low").over(Window.partitionBy("high"))
+        tied = moved.withColumn("least", least).select(
+            F.explode(F.array(F.struct("high", "least"), F.struct(F.col("low").alias("high"), "least"))).alias("link")
         )
-        lowest = outward.groupBy("high").agg(F.min("low").alias("least"))
-        inward = outward.join(splittable(lowest), "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        stars = work.save(inward.where("high <> low").union(lowest).distinct(), f"{label}-{step}")
+        tied = tied.select("link.high", F.col("link.least").alias("low")).where("high <> low").distinct()
+        stars = work.save(tied, f"{label}-{step}")
         work.drop(f"{label}-{step - 1}")
     roots = stars.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return stars.select(F.col("high").alias("node"), F.col("low").alias("root")).union(roots)

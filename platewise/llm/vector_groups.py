@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.blocks import map_groups, pair_blocks
+from platewise.llm.blocks import map_groups, pair_blocks, smallest_reachable
 from platewise.llm.components import connected_components, smallest_ids
 from platewise.llm.storage import Workspace
 
@@ -101,8 +101,8 @@ def _assign(classes: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
 
 
 def _compare(cosine: float):
-    """Links within one group: per vector, the smallest class that it reaches
-    in the group and the number of rows linked with it here."""
+    """Links within one group: per vector, one class that it reaches in
+    the group and the number of rows linked with it here."""
 
     def run(group: pa.Table) -> pa.Table | None:
         vectors = _unit(group["embedding"].combine_chunks())
@@ -131,18 +131,12 @@ def _compare(cosine: float):
         n = len(group)
         links = np.bincount(left, copies[right], n) + np.bincount(right, copies[left], n)
         names = np.array(group["class"].to_pylist())
-        rank = np.argsort(np.argsort(names))
-        while True:
-            before = rank.copy()
-            np.minimum.at(rank, left, before[right])
-            np.minimum.at(rank, right, before[left])
-            if (rank == before).all():
-                break
+        roots = smallest_reachable(n, left, right)
         linked = np.flatnonzero(links)
         return pa.table(
             {
                 "a": names[linked],
-                "b": np.sort(names)[rank[linked]],
+                "b": names[roots[linked]],
                 "links": links[linked].astype(np.int64),
             }
         )
