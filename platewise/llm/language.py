@@ -33,8 +33,8 @@ class LanguageSettings:
     samples: int = 200
     sample_chars: int = 500
     piece_chars: int = 1500
-    level: int = 3
-    margin: float = 0.01
+    level: int = 6
+    margin: float = 0.003
 
 
 def letters_only(text: str | None) -> str:
