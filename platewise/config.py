@@ -26,13 +26,14 @@ def shared_root(spark: SparkSession) -> str:
     """Return the cluster-shared folder for checkpoints and run tables.
 
     Reads ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context).  When neither is set, the warehouse folder, which a cluster
-    places on shared storage, hosts a ``platewise-work`` subfolder that also
-    becomes the checkpoint folder.
+    context).  When neither is set, a session that runs on one machine uses a
+    ``platewise-work`` folder in its warehouse; on a cluster this is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/platewise-work"
         sc.setCheckpointDir(root)

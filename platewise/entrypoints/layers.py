@@ -1,53 +1,80 @@
-"""Bronze, silver and gold datasets and their building blocks, as reports
-over the raw tables of one folder."""
+"""Bronze, silver and gold datasets and their building blocks.
+
+Jobs named ``build_`` write their table, tagged with its layer, and return what
+the catalog then holds under its name; the others are reports over the raw
+tables of one folder.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.config import materialize
+from platewise.config import materialize, new_run_dir
 from platewise.entrypoints.inputs import Inputs
-from platewise.plans import gold, silver
+from platewise.plans import gold, refresh, silver
+from platewise.sources.sinks import Lakehouse
+
+
+def _new_lake(spark: SparkSession) -> Lakehouse:
+    return Lakehouse(spark, new_run_dir(spark, "layers"), prefix=f"layers_{uuid.uuid4().hex[:8]}_")
+
+
+def _published(df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Rewrite a table and return its rows, in the order of columns of ``df``."""
+    lake = _new_lake(df.sparkSession)
+    lake.write(df, layer, name, partition_by=partition_by)
+    return lake.read(layer, name).select(*df.columns)
 
 
 def backfill_historical_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze orders from the topic followed by every historical order."""
-    return Inputs(spark, base_dir).bronze_orders(with_history=True)
+    return _published(Inputs(spark, base_dir).bronze_orders(with_history=True), "bronze", "bronze_orders")
 
 
 def build_fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order fact over the decoded topic."""
-    return Inputs(spark, base_dir).fact_orders()
+    """The order fact over the decoded topic, with its rule failures on record."""
+    lake = _new_lake(spark)
+    refresh.write_fact_orders(Inputs(spark, base_dir).bronze_orders(), lake)
+    return lake.read("silver", "fact_orders")
 
 
 def build_fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order-line fact over the decoded topic."""
-    return Inputs(spark, base_dir).fact_order_items()
+    """The order-line fact, appended from the stream of bronze orders."""
+    lake = _new_lake(spark)
+    lake.write(Inputs(spark, base_dir).bronze_orders(), "bronze", "bronze_orders")
+    refresh.append_fact_order_items(lake)
+    return lake.read("silver", "fact_order_items")
 
 
 def build_fact_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The review fact with the keyword classifier's replies."""
-    return Inputs(spark, base_dir).fact_reviews()
+    """The review fact with the keyword classifier's replies, appended from the
+    stream of landed reviews."""
+    lake = _new_lake(spark)
+    refresh.append_fact_reviews(Inputs(spark, base_dir).raw, lake)
+    return lake.read("silver", "fact_reviews")
 
 
 def build_dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean customers with a loyalty tier from lifetime spend."""
-    return Inputs(spark, base_dir).dim_customers()
+    return _published(Inputs(spark, base_dir).dim_customers(), "silver", "dim_customers")
 
 
 def build_dim_restaurants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean restaurants, one row per id."""
-    return Inputs(spark, base_dir).dim_restaurants()
+    return _published(Inputs(spark, base_dir).dim_restaurants(), "silver", "dim_restaurants")
 
 
 def build_dim_menu_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean menu lines, one row per item id."""
-    return Inputs(spark, base_dir).dim_menu_items()
+    return _published(Inputs(spark, base_dir).dim_menu_items(), "silver", "dim_menu_items")
 
 
 def build_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily sales mart."""
-    return gold.sales_summary(Inputs(spark, base_dir).fact_orders())
+    summary = gold.sales_summary(Inputs(spark, base_dir).fact_orders())
+    return _published(summary, "gold", "sales_summary", partition_by=["order_date"])
 
 
 def customer_order_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,13 +117,14 @@ def build_customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
     # times, is kept as well.
     bronze_rows = materialize(inputs.bronze_orders())
     orders = materialize(silver.fact_orders(bronze_rows))
-    return gold.customer_360(
+    customers = gold.customer_360(
         silver.dim_customers(inputs.raw.customers(), orders),
         orders,
         silver.fact_order_items(bronze_rows),
         inputs.fact_reviews(),
         inputs.dim_restaurants(),
     )
+    return _published(customers, "gold", "customer_360")
 
 
 def restaurant_review_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,7 +135,7 @@ def restaurant_review_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_restaurant_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """The restaurant review mart."""
     inputs = Inputs(spark, base_dir)
-    return gold.restaurant_reviews(inputs.fact_reviews(), inputs.dim_restaurants())
+    return _published(gold.restaurant_reviews(inputs.fact_reviews(), inputs.dim_restaurants()), "gold", "restaurant_reviews")
 
 
 def restaurant_issue_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from platewise.schemas import MONEY, ORDER_LINES, ORDER_PAYLOAD
 
 # Accepted order time text: yyyy-MM-dd, then 'T' or a space and HH:mm with
 # optional :ss and fraction, then an optional 'Z' or +hh:mm / -hh:mm offset.
-ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def decode_text(col: Column | str) -> Column:
@@ -22,9 +22,9 @@ def parse_order_payload(text: Column) -> Column:
 
     Non-JSON, empty or NULL text gives NULL fields; a wrongly typed field is
     NULL on its own, except that numbers, arrays and objects read into a text
-    field keep their JSON text.
+    field keep their JSON text.  Quoted amounts, "NaN" included, are NULL.
     """
-    return F.from_json(text, ORDER_PAYLOAD, {"mode": "PERMISSIVE"})
+    return F.from_json(text, ORDER_PAYLOAD, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
 def parse_order_lines(items_text: Column) -> Column:

@@ -414,8 +414,8 @@ def payment_mix_by_day(bronze: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_distinct("order_id").alias("orders"),
-            # An exact decimal sum: the same double whatever the partitioning.
-            F.sum(F.col("total_amount").cast("decimal(38,9)")).cast("double").alias("amount"),
+            # Raw amounts can exceed any decimal.
+            F.sum("total_amount").alias("amount"),
         )
     )
 

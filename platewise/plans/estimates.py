@@ -40,20 +40,18 @@ def approx_order_value_quantiles(orders_fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_items(items_fact: DataFrame, share: float = 0.005, limit: int = 100) -> DataFrame:
+def approx_top_items(items_fact: DataFrame, share: float = 0.005) -> DataFrame:
     """Heavy-hitter item names by quantity sold.
 
     Item names come from the menus, a reference domain that does not grow
     with order volume, so per-name sums are combined map-side and are exact;
-    names holding at least ``share`` of all quantity are reported, largest
-    first, up to ``limit`` rows.
+    all names holding at least ``share`` of all quantity are reported, largest
+    first; there can be no more than ``1 / share`` of them.
     """
     totals = items_fact.groupBy("item_name").agg(F.sum("item_quantity").cast("bigint").alias("est_quantity"))
     all_quantity = items_fact.agg(F.sum("item_quantity")).scalar()
-    return (
-        totals.filter(F.col("est_quantity") >= F.lit(share) * all_quantity)
-        .orderBy(F.col("est_quantity").desc(), F.col("item_name").asc())
-        .limit(limit)
+    return totals.filter(F.col("est_quantity") >= F.lit(share) * all_quantity).orderBy(
+        F.col("est_quantity").desc(), F.col("item_name").asc()
     )
 
 

@@ -31,10 +31,13 @@ ROWS_PER_TRAINING_PARTITION = 50_000
 
 
 def _sized_for_training(df: DataFrame) -> DataFrame:
-    """Coalesce a training set to partitions of about 50,000 rows."""
+    """Deal a training set to partitions of about 50,000 rows.
+
+    Only the labelled rows move; the joins that made them keep their tasks.
+    """
     rows = df.count()
     wanted = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+    return df.repartition(wanted)
 
 
 def _classifier(**kwargs) -> LogisticRegression:

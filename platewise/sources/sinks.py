@@ -48,14 +48,17 @@ class Lakehouse:
     def checkpoint(self, layer: str, name: str) -> str:
         return f"{self.root}/_checkpoints/{layer}/{name}"
 
-    def register(self, layer: str, name: str) -> None:
-        """Expose the folder as a catalog table tagged with its layer."""
+    def register(self, layer: str, name: str, partitioned: bool = False) -> None:
+        """Expose the folder as a catalog table tagged with its layer; new
+        partitions of a partitioned table are made known to the catalog."""
         table = self.table(layer, name)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} USING parquet "
             f"LOCATION '{self.path(layer, name)}'"
         )
         self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('quality' = '{layer}')")
+        if partitioned:
+            self.spark.sql(f"MSCK REPAIR TABLE {table}")
         self.spark.sql(f"REFRESH TABLE {table}")
 
     def write(
@@ -79,11 +82,12 @@ class Lakehouse:
         if only_new_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(layer, name))
-        self.register(layer, name)
+        self.register(layer, name, partitioned=bool(partition_by))
         return self.table(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """Rows of a written table, by its name in the catalog."""
+        return self.spark.table(self.table(layer, name))
 
     def read_stream(self, layer: str, name: str, like: DataFrame) -> DataFrame:
         """Rows appended to a layer table since the stream's last checkpoint."""
@@ -94,9 +98,7 @@ class Lakehouse:
 
         Progress is recorded in the checkpoint, so a later call appends only
         input that arrived since.  Returns the observed metrics of the run,
-        summed over its recent micro-batches (Spark keeps the last
-        ``spark.sql.streaming.numRecentProgressUpdates``), as name -> metric ->
-        value.
+        summed over all of its micro-batches, as name -> metric -> value.
         """
         query = (
             stream.writeStream.format("parquet")
@@ -106,13 +108,19 @@ class Lakehouse:
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination()
+        # Spark remembers only the latest batches, so they are noted as they come.
+        batches: dict[int, dict] = {}
+        running = True
+        while running:
+            running = not query.awaitTermination(1)
+            for progress in query.recentProgress:
+                batches[progress.batchId] = progress.observedMetrics or {}
         if query.exception() is not None:
             raise query.exception()
         self.register(layer, name)
         totals: dict = {}
-        for progress in query.recentProgress:
-            for metric_set, row in (progress.observedMetrics or {}).items():
+        for observed in batches.values():
+            for metric_set, row in observed.items():
                 bucket = totals.setdefault(metric_set, {})
                 for key, value in row.asDict().items():
                     bucket[key] = bucket.get(key, 0) + (value or 0)

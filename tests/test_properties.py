@@ -114,8 +114,7 @@ def test_approx_top_items_bounds(spark, medium_dir):
     totals = {r.item_name: r.q for r in items.groupBy("item_name").agg(F.sum("item_quantity").alias("q")).collect()}
     total = sum(totals.values())
     got = {r.item_name: r.est_quantity for r in estimates.approx_top_items(spark, medium_dir).collect()}
-    assert len(got) <= 100
-    assert all(name in got for name, q in totals.items() if q >= 0.005 * total) or len(got) == 100
+    assert all(name in got for name, q in totals.items() if q >= 0.005 * total)
     assert all(totals[name] >= 0.0025 * total for name in got)
     assert all(abs(got[name] - totals[name]) <= 0.001 * total for name in got)
 
@@ -168,12 +167,12 @@ def _plan(df) -> str:
 
 
 def test_default_classifier_keeps_python_out_of_the_plan(spark, small_dir):
-    plan = _plan(layers.build_fact_reviews(spark, small_dir))
+    plan = _plan(Inputs(spark, small_dir).fact_reviews())
     assert "Python" not in plan and "MapInPandas" not in plan
 
 
 def test_sales_summary_scans_only_the_payload(spark, small_dir):
-    plan = _plan(layers.build_sales_summary(spark, small_dir))
+    plan = _plan(gold.sales_summary(Inputs(spark, small_dir).fact_orders()))
     assert "ReadSchema: struct<value:binary>" in plan
 
 
