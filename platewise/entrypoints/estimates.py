@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.entrypoints.inputs import Inputs
-from platewise.functions.classify import KeywordReplyModel, with_keyword_classification, with_model_classification
+from platewise.functions.classify import KeywordReplyModel, MakeModel, with_keyword_classification, with_model_classification
 from platewise.plans import estimates
 
 
@@ -40,16 +40,21 @@ def preview_review_classification(spark: SparkSession, base_dir: str, n: int = 3
     """Classify ``n`` distinct reviews (the smallest ids) to check the reply
     format before a full run; no quality rule is applied."""
     reviews = Inputs(spark, base_dir).raw.reviews()
-    few = reviews.dropDuplicates(["review_id"]).orderBy("review_id").limit(n)
+    first = reviews.select("review_id").distinct().orderBy("review_id").limit(n)
+    # A few ids are broadcast, so no review text is shuffled but theirs.
+    named = reviews.join(F.broadcast(first.withColumnRenamed("review_id", "_id")), F.col("review_id").eqNullSafe(F.col("_id")))
+    few = named.drop("_id").dropDuplicates(["review_id"]).orderBy("review_id")
     return with_keyword_classification(few).select(*PREVIEW_COLUMNS)
 
 
-def classify_reviews_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def classify_reviews_model(
+    spark: SparkSession, base_dir: str, make_model: MakeModel = KeywordReplyModel
+) -> DataFrame:
     """Every review labelled through the per-row model path (``mapInPandas``,
-    one client per partition).  Offline, the model is the keyword rules
-    behind the same call interface a chat model client implements."""
+    one client per partition).  Without a caller's model, the keyword rules
+    stand behind the call interface that a chat model client implements."""
     reviews = Inputs(spark, base_dir).raw.reviews().select(
         "review_id", "order_id", "customer_id", "restaurant_id", "rating", "review_text"
     )
-    labelled = with_model_classification(reviews, KeywordReplyModel)
+    labelled = with_model_classification(reviews, make_model)
     return labelled.select(*PREVIEW_COLUMNS, *[F.col(f"{c}_reason") for c in PREVIEW_COLUMNS[4:]])

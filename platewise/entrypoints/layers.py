@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.config import materialize, new_run_dir
 from platewise.entrypoints.inputs import Inputs
-from platewise.plans import gold, refresh, silver
+from platewise.functions.classify import MakeModel
+from platewise.plans import gold, reconciliation, refresh, silver
+from platewise.plans.customer_history import customer_history
 from platewise.sources.sinks import Lakehouse
 
 
@@ -40,6 +42,13 @@ def build_fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return lake.read("silver", "fact_orders")
 
 
+def quarantine_rejected_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that the order fact rejects, kept with their payload and the
+    rules they failed, so that they can be repaired and sent again."""
+    rejected = reconciliation.rejected_orders(Inputs(spark, base_dir).raw.order_messages())
+    return _published(rejected, "silver", "rejected_orders")
+
+
 def build_fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order-line fact, appended from the stream of bronze orders."""
     lake = _new_lake(spark)
@@ -48,11 +57,11 @@ def build_fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return lake.read("silver", "fact_order_items")
 
 
-def build_fact_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The review fact with the keyword classifier's replies, appended from the
-    stream of landed reviews."""
+def build_fact_reviews(spark: SparkSession, base_dir: str, make_model: MakeModel | None = None) -> DataFrame:
+    """The review fact, appended from the stream of landed reviews, with the
+    replies of ``make_model``'s chat model or else of the keyword classifier."""
     lake = _new_lake(spark)
-    refresh.append_fact_reviews(Inputs(spark, base_dir).raw, lake)
+    refresh.append_fact_reviews(Inputs(spark, base_dir).raw, lake, make_model)
     return lake.read("silver", "fact_reviews")
 
 
@@ -61,6 +70,12 @@ def build_dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _published(Inputs(spark, base_dir).dim_customers(), "silver", "dim_customers")
 
 
+def build_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each customer with the time it was valid."""
+    raw = Inputs(spark, base_dir).raw
+    return _published(customer_history(raw.customers(), raw.customer_changes()), "silver", "customer_history")
+
+
 def build_dim_restaurants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean restaurants, one row per id."""
     return _published(Inputs(spark, base_dir).dim_restaurants(), "silver", "dim_restaurants")

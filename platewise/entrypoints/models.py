@@ -15,13 +15,13 @@ def train_review_sentiment_model(spark: SparkSession, base_dir: str) -> DataFram
     the run, and label every review with non-blank text."""
     inputs = Inputs(spark, base_dir)
     labelled = models.labelled_texts(inputs.raw.reviews(), inputs.raw.review_annotations())
-    model, classes = models.train_sentiment_model(labelled)
+    model = models.train_sentiment_model(labelled)
     path = new_run_dir(spark, "sentiment-model")
     model.write().overwrite().save(path)
     # Score with the stored model: it carries no training summary, whose
     # references to the training session must not be shipped to tasks.
     stored = PipelineModel.load(path)
-    return models.predict_sentiment(stored, classes, models.review_texts(inputs.raw.reviews()))
+    return models.predict_sentiment(stored, models.review_texts(inputs.raw.reviews()))
 
 
 def train_review_issue_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.config import materialize
 from platewise.entrypoints.inputs import Inputs
-from platewise.plans import analytics, silver
+from platewise.plans import analytics, customer_history, reconciliation, silver
 
 
 def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,6 +119,27 @@ def review_delay_by_restaurant(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.review_delay_by_restaurant(inputs.fact_orders(with_history=True), inputs.raw.reviews())
 
 
+def menu_item_review_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings and complaints per menu item, to find the dishes behind bad reviews."""
+    inputs = Inputs(spark, base_dir)
+    return analytics.menu_item_review_scores(
+        inputs.fact_reviews(), inputs.fact_order_items(with_history=True), inputs.dim_menu_items()
+    )
+
+
+def city_sales_at_order_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales by the city customers lived in when they ordered."""
+    inputs = Inputs(spark, base_dir)
+    history = customer_history.customer_history(inputs.raw.customers(), inputs.raw.customer_changes())
+    return customer_history.city_sales_at_order_time(inputs.fact_orders(), history)
+
+
+def reconcile_order_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's latest amount against the revenue that the order fact adds up."""
+    raw = Inputs(spark, base_dir).raw
+    return reconciliation.order_revenue_differences(raw.order_messages(), raw.order_history())
+
+
 def restaurant_namesakes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Restaurant names shared by several ids."""
     return analytics.restaurant_namesakes(Inputs(spark, base_dir).dim_restaurants())

@@ -17,7 +17,6 @@ a flag and a reason for each of four issues:
 from __future__ import annotations
 
 import json
-import re
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -30,6 +29,9 @@ from platewise.config import ship_package
 from platewise.operators.evaluation import computed_once
 from platewise.schemas import REVIEW_ISSUES, REVIEW_REPLY, REVIEW_REPLY_COLUMNS
 
+#: Opens a chat model on an executor; the model turns a text into its reply.
+MakeModel = Callable[[], Callable[[str], str]]
+
 # Keyword lists of the offline classifier.
 POSITIVE_WORDS = ["great", "delicious", "excellent", "fresh"]
 NEGATIVE_WORDS = ["terrible", "awful", "bad", "worst"]
@@ -96,7 +98,7 @@ def with_keyword_classification(df: DataFrame, text_col: str = "review_text") ->
 
 def with_model_classification(
     df: DataFrame,
-    make_model: Callable[[], Callable[[str], str]],
+    make_model: MakeModel,
     text_col: str = "review_text",
     max_attempts: int = 3,
 ) -> DataFrame:
@@ -112,7 +114,7 @@ def with_model_classification(
 
 def classify_with_model(
     df: DataFrame,
-    make_model: Callable[[], Callable[[str], str]],
+    make_model: MakeModel,
     text_col: str = "review_text",
     reply_col: str = "analysis_json",
     max_attempts: int = 3,
@@ -192,9 +194,6 @@ class ChatCompletionsModel:
         return payload["choices"][0]["message"]["content"]
 
 
-_LETTER_RUNS = re.compile(r"[^\W\d_]+")
-
-
 class KeywordReplyModel:
     """The keyword rules as a per-row model (text -> JSON reply text).
 
@@ -202,7 +201,7 @@ class KeywordReplyModel:
     """
 
     def __call__(self, text: str) -> str:
-        words = _LETTER_RUNS.findall(text.lower())
+        words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
         positives = sum(w in POSITIVE_WORDS for w in words)
         negatives = sum(w in NEGATIVE_WORDS for w in words)
         if positives > negatives:

@@ -36,6 +36,11 @@ class QualityRules:
             cond = cond & self.passes(name)
         return cond
 
+    def failed(self) -> Column:
+        """Names of the rules that a row fails, in alphabetical order."""
+        names = [F.when(~self.passes(name), F.lit(name)) for name in sorted(self.rules)]
+        return F.array_compact(F.array(*names))
+
     def apply(self, df: DataFrame) -> DataFrame:
         """Keep the rows that pass every rule."""
         return df.filter(self.all_pass())

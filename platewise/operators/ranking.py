@@ -5,10 +5,11 @@ one task.  ``global_rank`` instead collapses equal values (map-side), range
 partitions the distinct values, ranks inside each range and offsets each
 range by the row counts of the ranges before it.
 
-``lower_median`` finds each group's lower median exactly: a mergeable
-quantile sketch brackets the median rank, rows below the bracket are only
-counted, and just the rows inside the narrow bracket are sorted.  A hot group
-therefore never has all its rows sorted in one task.
+``lower_median`` finds each group's lower median exactly: equal values are
+counted first, a mergeable quantile sketch cuts each group's values into slices,
+and only the distinct values of the slice that holds the median are sorted.  A hot
+group therefore never has all its rows in one task, however its values are tied,
+and the result is exact wherever the sketch puts the cuts.
 """
 
 from __future__ import annotations
@@ -77,52 +78,41 @@ def _group_join(left: DataFrame, right: DataFrame, group: Sequence[str]) -> Data
     return left.join(renamed, cond, "inner").drop(*[f"_g_{g}" for g in group])
 
 
+#: Shares of a group's rows at which its values are cut; the slices next to the
+#: median are the narrowest.
+_CUTS = [0.25, 0.4, 0.49, 0.499, 0.4997, 0.5003, 0.501, 0.51, 0.6, 0.75]
+
+
 def lower_median(df: DataFrame, group: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
     """Per group, the lower median of ``value``: its ceil(n/2)-th smallest value.
 
     Returns ``group`` columns and ``median``.  NULL values are ignored.
     """
-    # Several passes read the (group, value) rows: materialise them once.
+    # The sketch and the counts read the (group, value) rows: materialise them once.
     rows = materialize(df.filter(F.col(value).isNotNull()).select(*group, value))
-    margin = 3.0 / accuracy
-    sketch = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
-    )
-    bounds = sketch.select(
-        *group,
-        ((F.col("_n") + 1) / 2).cast("long").alias("_k"),
-        F.col("_q")[0].alias("_lo"),
-        F.col("_q")[1].alias("_hi"),
+    cuts = rows.groupBy(*group).agg(F.percentile_approx(value, _CUTS, accuracy).alias("_cuts"))
+    counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    sliced = _group_join(counts, cuts, group).select(
+        *group, value, "_rows", F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_slice")
     )
-    tagged = _group_join(rows, bounds, group)
-    below = tagged.groupBy(*group).agg(
-        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
-        F.count_if((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).alias("_inside"),
-        F.first("_k").alias("_k"),
-    )
-    found = below.filter((F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside")))
-    inside = _group_join(
-        tagged.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).drop("_k"),
-        found,
-        group,
-    )
-    pos = F.row_number().over(Window.partitionBy(*group).orderBy(value))
-    medians = (
-        inside.withColumn("_pos", pos)
-        .filter(F.col("_pos") == F.col("_k") - F.col("_below"))
-        .select(*group, F.col(value).alias("median"))
+
+    # A group has at most one slice more than there are cuts.
+    slices = sliced.groupBy(*group, "_slice").agg(F.sum("_rows").alias("_in_slice"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    middle = (
+        slices.withColumn("_before", F.coalesce(F.sum("_in_slice").over(earlier), F.lit(0)))
+        .withColumn("_k", F.ceil(F.sum("_in_slice").over(Window.partitionBy(*group)) / 2))
+        .filter((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_in_slice")))
+        .select(*group, F.col("_slice").alias("_middle"), (F.col("_k") - F.col("_before")).alias("_wanted"))
     )
-    # Groups whose bracket missed the median rank (the sketch's bound is
-    # probabilistic at tiny sizes): rank those groups' rows directly.
-    missed = below.filter(~((F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))))
-    fallback_rows = _group_join(rows, missed.select(*group, "_k"), group)
-    fallback = (
-        fallback_rows.withColumn("_pos", pos)
-        .filter(F.col("_pos") == F.col("_k"))
-        .select(*group, F.col(value).alias("median"))
+    inside = _group_join(sliced, middle, group).filter(F.col("_slice") == F.col("_middle"))
+    up_to = F.sum("_rows").over(Window.partitionBy(*group).orderBy(value))
+    return (
+        inside.withColumn("_up_to", up_to)
+        .filter(F.col("_up_to") >= F.col("_wanted"))
+        .groupBy(*group)
+        .agg(F.min(value).alias("median"))
     )
-    return medians.unionByName(fallback)
 
 
 def quintile_score(rank: Column, total: Column) -> Column:

@@ -19,7 +19,7 @@ from platewise.functions.parsing import decode_text, parse_order_payload, parse_
 from platewise.operators.evaluation import computed_once
 from platewise.operators.joins import join_reference
 from platewise.operators.ranking import global_rank, lower_median, quintile_score
-from platewise.operators.selection import top_n_per_group, top_one_per_group
+from platewise.operators.selection import first_per_key, top_n_per_group, top_one_per_group
 from platewise.schemas import BRONZE_ORDER_COLUMNS, ORDER_CHANNELS, REVIEW_ISSUES
 
 # --- customers ---------------------------------------------------------------
@@ -214,7 +214,7 @@ def menu_category_mix(items_fact: DataFrame) -> DataFrame:
     return (
         items_fact.filter(F.col("order_date").isNotNull())
         .select(
-            F.lower(F.trim("item_category")).alias("category"),
+            F.lower(F.regexp_replace("item_category", r"^\s+|\s+$", "")).alias("category"),
             month_start(F.col("order_date")).alias("order_month"),
             "item_quantity",
             "item_subtotal",
@@ -579,6 +579,38 @@ def review_delay_by_restaurant(orders_fact: DataFrame, reviews: DataFrame) -> Da
     )
 
 
+def menu_item_review_scores(reviews_fact: DataFrame, items_fact: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per menu item, the reviews of orders that held it: their number, mean
+    rating and complaints, beside the mean rating of the item's restaurant.
+
+    A review counts once per item, however often it, its order or the order's
+    lines were landed.
+    """
+    columns = ["order_id", "restaurant_id", "rating", "issue_food_quality", "issue_portion_size"]
+    reviews = first_per_key(reviews_fact, ["review_id"], [F.col(c) for c in columns], columns)
+    held = items_fact.select("order_id", "item_id").distinct()
+    scores = (
+        held.join(reviews.drop("restaurant_id"), "order_id")
+        .groupBy("item_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.avg("rating").alias("avg_rating"),
+            F.count_if(F.col("issue_food_quality") == "true").alias("food_quality_issues"),
+            F.count_if(F.col("issue_portion_size") == "true").alias("portion_size_issues"),
+        )
+    )
+    means = reviews.groupBy("restaurant_id").agg(F.avg("rating").alias("restaurant_avg_rating"))
+    items = menu.select("item_id", F.col("name").alias("item_name"), "restaurant_id")
+    return (
+        join_reference(scores, items, "item_id", "left")
+        .join(means, "restaurant_id", "left")
+        .select(
+            "item_id", "item_name", "restaurant_id", "reviews", "avg_rating", "restaurant_avg_rating",
+            "food_quality_issues", "portion_size_issues",
+        )
+    )
+
+
 def restaurant_namesakes(restaurants_dim: DataFrame) -> DataFrame:
     """Restaurant names held by several ids, with the cities they are in."""
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,17 @@ from platewise.functions.parsing import decode_text, parse_order_payload
 from platewise.schemas import BRONZE_ORDER_COLUMNS
 
 
-def bronze_orders(messages: DataFrame) -> DataFrame:
+def bronze_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One flat row per order message; nothing is filtered.
 
     The value bytes are decoded as UTF-8 and parsed with the declared
-    nine-field schema.  The key, offset and broker time are not kept.  Works
-    on a batch read of the topic and on a stream alike.
+    nine-field schema.  Of the message's own columns only those in ``keep`` stay.
+    Works on a batch read of the topic and on a stream alike.
     """
     payload = parse_order_payload(decode_text(F.col("value")))
     # The payload's fields are generator output, so filters on them never
     # re-run the JSON parse.
-    return messages.select(F.inline(F.array(payload)))
+    return messages.select(*keep, F.inline(F.array(payload)))
 
 
 def backfill_historical_orders(bronze: DataFrame, history: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +52,7 @@ def is_held_out(review_id: F.Column) -> F.Column:
 def review_texts(reviews: DataFrame) -> DataFrame:
     """One row per review id with non-blank text (copies share an id)."""
     return (
-        reviews.filter(F.col("review_text").isNotNull() & (F.trim("review_text") != ""))
+        reviews.filter(F.col("review_text").isNotNull() & (F.col("review_text").rlike(r"\S")))
         .select("review_id", "review_text")
         .dropDuplicates(["review_id"])
     )
@@ -80,26 +80,21 @@ def _featurizer() -> list:
     ]
 
 
-def train_sentiment_model(labelled: DataFrame) -> tuple[PipelineModel, list[str]]:
-    """Fit on labelled reviews that are not held out; returns the model and
-    the label of each class index."""
+def train_sentiment_model(labelled: DataFrame) -> PipelineModel:
+    """Fit on labelled reviews that are not held out.  The model ends by naming
+    the class, so a stored copy gives labels without anything beside it."""
     train = _sized_for_training(labelled.filter(F.col("sentiment").isNotNull() & ~F.col("held_out"))).persist()
     try:
         indexer = StringIndexer(inputCol="sentiment", outputCol="label").fit(train)
-        model = Pipeline(
-            stages=_featurizer() + [_classifier(family="multinomial")]
-        ).fit(indexer.transform(train))
+        names = IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=indexer.labels)
+        return Pipeline(stages=[*_featurizer(), _classifier(family="multinomial"), names]).fit(indexer.transform(train))
     finally:
         train.unpersist()
-    return model, list(indexer.labels)
 
 
-def predict_sentiment(model: PipelineModel, classes: list[str], texts: DataFrame) -> DataFrame:
+def predict_sentiment(model: PipelineModel, texts: DataFrame) -> DataFrame:
     """``review_id`` and ``predicted_sentiment`` for each text."""
-    names = F.array(*[F.lit(c) for c in classes])
-    return model.transform(texts).select(
-        "review_id", F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_sentiment")
-    )
+    return model.transform(texts).select("review_id", "predicted_sentiment")
 
 
 def train_issue_models(labelled: DataFrame) -> dict[str, PipelineModel]:

@@ -3,14 +3,14 @@ and the clean customer, restaurant and menu dimensions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.functions.calendar import weekday_name, weekend_flag
-from platewise.functions.classify import with_keyword_classification, with_model_classification
+from platewise.functions.classify import MakeModel, with_keyword_classification, with_model_classification
 from platewise.functions.parsing import parse_order_lines, parse_order_time, to_money
 from platewise.operators.evaluation import computed_once
 from platewise.operators.quality import QualityRules
@@ -58,9 +58,11 @@ REVIEW_RULES = QualityRules(
 )
 
 
-def order_candidates(bronze: DataFrame) -> DataFrame:
-    """Bronze orders with the order fact's derived columns, before its rules."""
+def order_candidates(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze orders with the order fact's derived columns, before its rules, and
+    the further columns ``keep`` of ``bronze``."""
     parsed = bronze.select(
+        *keep,
         "order_id",
         parse_order_time(F.col("timestamp")).alias("order_timestamp"),
         "restaurant_id",
@@ -76,6 +78,7 @@ def order_candidates(bronze: DataFrame) -> DataFrame:
     # re-run the time and line parsing for each rule.
     return computed_once(
         parsed,
+        *[F.col(c) for c in keep],
         F.col("order_id"),
         ts.alias("order_timestamp"),
         F.to_date(ts).alias("order_date"),
@@ -135,7 +138,7 @@ REVIEW_COLUMNS = ["review_id", "order_id", "customer_id", "restaurant_id", "rati
 
 
 def classified_reviews(
-    reviews: DataFrame, make_model: Callable[[], Callable[[str], str]] | None = None
+    reviews: DataFrame, make_model: MakeModel | None = None
 ) -> DataFrame:
     """Reviews with the classifier's raw reply (``analysis_json``) and its
     nine fields, before the review rules.
@@ -153,7 +156,7 @@ def classified_reviews(
 
 
 def fact_reviews(
-    reviews: DataFrame, make_model: Callable[[], Callable[[str], str]] | None = None
+    reviews: DataFrame, make_model: MakeModel | None = None
 ) -> DataFrame:
     """The review fact: classified reviews passing ``valid_sentiment`` and
     ``non_negative_rating``.  With a model, the rating rule runs first so that

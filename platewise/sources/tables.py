@@ -74,17 +74,6 @@ class RawTables:
     def review_annotations(self) -> DataFrame:
         return self.read("review_annotations")
 
-    def message_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The order topic table as a file stream with the broker's columns."""
-        from platewise.sources.messages import file_message_stream
-
-        path = self.path("order_messages")
-        if "://" not in path and os.path.isfile(path):
-            return file_message_stream(
-                self.spark, os.path.dirname(path), os.path.basename(path), max_files_per_batch
-            )
-        return file_message_stream(self.spark, path, None, max_files_per_batch)
-
     def stream(self, name: str) -> DataFrame:
         """Rows of ``name`` as a file stream (new files are new input).
 

@@ -55,6 +55,14 @@ def test_lower_median_equals_brute_force_with_hot_group(spark):
     assert got == expected
 
 
+def test_lower_median_of_many_distinct_values(spark):
+    rows = spark.range(100_001).selectExpr("id % 2 AS g", "(id * 7919) % 100003 AS v")
+    got = {r.g: r.median for r in lower_median(rows, ["g"], "v").collect()}
+    for g in (0, 1):
+        values = sorted((i * 7919) % 100003 for i in range(g, 100_001, 2))
+        assert got[g] == values[(len(values) + 1) // 2 - 1]
+
+
 def test_results_do_not_depend_on_partitioning(spark, medium_dir):
     raw = Inputs(spark, medium_dir).raw.order_messages()
     one = gold.sales_summary(silver.fact_orders(bronze.bronze_orders(raw.repartition(1)))).collect()

@@ -170,3 +170,55 @@ def test_streamed_facts_equal_batch_facts(spark, small_dir):
     for name, batch in (("fact_order_items", batch_items), ("fact_reviews", batch_reviews)):
         streamed = lake.read("silver", name).select(*batch.columns)
         assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_micro_batches_keep_to_the_message_cap(spark):
+    from platewise.schemas import ORDER_MESSAGE
+    from platewise.sources.messages import MAX_MESSAGES_PER_BATCH, drop_delivery, file_message_stream
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    empty = spark.createDataFrame([], ORDER_MESSAGE)
+    many = spark.range(0, 120_000, numPartitions=1).selectExpr("'orders' AS topic", "0 AS partition", "id AS offset")
+    drop_delivery(empty.unionByName(many, allowMissingColumns=True), f"{root}/landing")
+    stream = file_message_stream(spark, f"{root}/landing", max_files_per_batch=1)
+    writer = stream.writeStream.format("noop").option("checkpointLocation", f"{root}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert sum(sizes) == 120_000 and max(sizes) <= MAX_MESSAGES_PER_BATCH
+
+
+def test_broker_ingestion_appends_what_is_new(spark, small_dir, monkeypatch):
+    from platewise.entrypoints import streams
+    from platewise.sources.messages import drop_delivery, file_message_stream
+    from platewise.sources.tables import RawTables
+
+    # No broker runs in tests: a file drop stands in for the subscription.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr(streams, "kafka_message_stream", lambda spark, options: file_message_stream(spark, options["subscribe"]))
+    sent = RawTables(spark, small_dir).read("order_messages")
+    prefix = f"broker_{uuid.uuid4().hex[:6]}_"
+    for turn in (1, 2):
+        drop_delivery(sent, f"{root}/topic")
+        table = streams.ingest_order_topic(spark, {"subscribe": f"{root}/topic"}, f"{root}/lake", prefix)
+        assert table.count() == turn * sent.count()
+
+
+def test_review_jobs_take_a_callers_model(spark, small_dir):
+    from platewise.entrypoints import estimates, layers
+
+    # A made-up model that calls every review negative.
+    def make_model():
+        return lambda text: '{"sentiment": "negative", "issue_delivery": true}'
+
+    for found in (layers.build_fact_reviews(spark, small_dir, make_model), estimates.classify_reviews_model(spark, small_dir, make_model)):
+        rows = found.where("review_text IS NOT NULL").select("sentiment", "issue_delivery").distinct().collect()
+        assert [tuple(r) for r in rows] == [("negative", "true")]
+
+
+def test_keyword_model_and_expressions_split_words_alike(spark):
+    from platewise.functions.classify import KeywordReplyModel, with_keyword_classification, with_model_classification
+
+    texts = spark.createDataFrame([("\u00b2great food",), ("late_cold",), ("5tiny",), ("",)], "review_text string")
+    native = with_keyword_classification(texts).drop("analysis_json").collect()
+    assert sorted(native) == sorted(with_model_classification(texts, KeywordReplyModel).drop("analysis_json").collect())
