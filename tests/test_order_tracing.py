@@ -6,8 +6,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from test_edge_cases import changed, messages
 
+from platewise.entrypoints import changes, layers, quality, reports
+from platewise.entrypoints.inputs import Inputs
 from platewise.plans import analytics, bronze, silver
 from platewise.plans.customer_history import city_sales_at_order_time, customer_history
 from platewise.plans.reconciliation import order_revenue_differences, rejected_orders
@@ -47,6 +50,28 @@ def test_revenue_counted_twice_or_cancelled_later(spark):
     assert got["O2"].order_status == "cancelled" and got["O2"].order_date == dt.date(2024, 3, 2)
 
 
+def test_tracing_jobs_add_up_to_the_facts(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    facts = inputs.fact_orders().agg(F.count("*"), F.sum("total_amount")).first()
+    rejected = layers.quarantine_rejected_orders(spark, odd_dir)
+    assert rejected.count() + facts[0] == inputs.raw.order_messages().count()
+    failures = {r.rule_name: r.failed_rows for r in quality.order_quality_failures(spark, odd_dir).collect()}
+    named = {r.rule: r["count"] for r in rejected.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count().collect()}
+    assert named == {rule: failed for rule, failed in failures.items() if failed}
+    assert reports.city_sales_at_order_time(spark, odd_dir).agg(F.sum("revenue")).first()[0] == facts[1]
+    booked = inputs.fact_orders(with_history=True).agg(F.sum("total_amount")).first()[0]
+    reconciled = reports.reconcile_order_revenue(spark, odd_dir)
+    assert reconciled.agg(F.sum("fact_amount")).first()[0] == booked
+    assert reconciled.where("difference < 0").isEmpty()
+
+
+def test_current_versions_are_the_live_customers(spark, odd_dir):
+    columns = ["customer_id", "name", "email", "city", "join_date"]
+    current = layers.build_customer_history(spark, odd_dir).where("is_current").select(*columns)
+    live = changes.apply_customer_changes(spark, odd_dir).select(*columns)
+    assert current.exceptAll(live).isEmpty() and live.exceptAll(current).isEmpty()
+
+
 CUSTOMER = "customer_id string, name string, email string, city string, join_date date"
 CHANGE = "customer_id string, op string, seq bigint, changed_at timestamp, name string, city string, email string, join_date date"
 
