@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.config import materialize
 from platewise.entrypoints.inputs import Inputs
-from platewise.plans import analytics, customer_history, reconciliation, silver
+from platewise.plans import analytics, customer_history, payload_fields, reconciliation, review_scripts, silver
 
 
 def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,3 +211,13 @@ def top_restaurants_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders by number of lines, with share and mean order value."""
     return analytics.basket_size_distribution(Inputs(spark, base_dir).fact_orders())
+
+
+def payload_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and JSON types that order payloads carry, and since when."""
+    return payload_fields.payload_schema_drift(Inputs(spark, base_dir).raw.order_messages())
+
+
+def review_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews per restaurant by the script that they are written in."""
+    return review_scripts.review_language_mix(Inputs(spark, base_dir).raw.reviews())
