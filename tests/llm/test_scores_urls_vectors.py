@@ -70,12 +70,25 @@ def test_vector_groups_match_all_pairs(spark):
     for block in (1000, 3):
         found = {row.vec_id: row for row in group_vectors(table, VectorSettings(block=block)).collect()}
         links = np.array([found[i].n_links for i, _ in rows])
-        assert (links <= near.sum(axis=1)).all() and links.sum() >= 0.95 * near.sum()
+        assert (links == near.sum(axis=1)).all()
         assert [found[k].n_links for k in range(900, 907)] == [0] * 5 + [1, 1]
         assert found[906].component_id == 905 and found[900].kept
     assert group_vectors(table.limit(0)).count() == 0
 
 
+def test_no_link_across_cell_borders_is_missed(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 6))
+    table = spark.createDataFrame([(k, one.tolist()) for k, one in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
+    component = np.arange(len(unit))
+    while (lower := np.minimum(component, np.where(near, component, len(unit)).min(axis=1))).tolist() != component.tolist():
+        component = lower
+    found = group_vectors(table, VectorSettings(block=20)).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == near.sum(axis=1).tolist()
+    assert [row.component_id for row in found] == component.tolist()
+
+
 def test_scores_of_held_out_documents(spark, medium_dir):
     labels = {row.doc_id: row.quality for row in spark.read.parquet(os.path.join(medium_dir, "labels.parquet")).collect()}
     rows = [row for row in queries.document_quality(spark, medium_dir).collect() if row.held_out and row.doc_id in labels]
