@@ -57,6 +57,14 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), UrlFilter(rules=())).count() == 0
 
 
+def test_blocked_folders_do_not_block_the_rest_of_a_host(spark):
+    urls = [f"http://s{k % 3}.net/{folder}/{k}" for folder in ("es", "fr", "en", "de") for k in range(10)]
+    urls += [f"http://s{k % 3}.com/{folder}/{k}" for folder in ("en", "fr") for k in range(10)] + ["http://s1.org/es/1", "http://s1.org/fr/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = [row.verdict for row in judge_urls(pages, queries.URL_FILTER).orderBy("page_id").collect()]
+    assert found == ["block"] * 20 + ["allow"] * 40 + ["block", "allow"]
+
+
 def test_vector_groups_match_all_pairs(spark):
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(40, 16))
