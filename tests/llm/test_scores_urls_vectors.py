@@ -65,6 +65,16 @@ def test_blocked_folders_do_not_block_the_rest_of_a_host(spark):
     assert found == ["block"] * 20 + ["allow"] * 40 + ["block", "allow"]
 
 
+def test_deeper_folders_and_query_keys_form_rules(spark):
+    rules = (("a.com/x/ads/", "block"), ("a.com/", "allow"))
+    urls = [f"http://a.com/x/{folder}/{k}.html" for folder in ("ads", "news") for k in range(10)]
+    urls += ["http://b.org/x/ads/1", "http://b.org/x/news/1", "http://b.org/x/1?print=1"] + [f"http://a.com/y/{k}?q=1&print={k}" for k in range(10)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = {row.page_id: row for row in judge_urls(pages, UrlFilter(rules=rules)).collect()}
+    assert [found[k].verdict for k in (20, 21, 22)] == ["block", "allow", "allow"]
+    assert found[22].confidence == 1.0
+
+
 def test_vector_groups_match_all_pairs(spark):
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(40, 16))
