@@ -107,6 +107,17 @@ def test_no_link_across_cell_borders_is_missed(spark):
     assert [row.component_id for row in found] == component.tolist()
 
 
+def test_each_link_counts_once_wherever_its_vectors_meet(spark):
+    # Many pairs share several cells here, and some only cells where neither lives.
+    vectors = np.random.default_rng(5).normal(size=(3000, 6))
+    table = spark.createDataFrame([(k, one.tolist()) for k, one in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    for block in (55, 700):
+        found = group_vectors(table, VectorSettings(block=block)).orderBy("vec_id").collect()
+        assert [row.n_links for row in found] == near.tolist()
+
+
 def test_scores_of_held_out_documents(spark, medium_dir):
     labels = {row.doc_id: row.quality for row in spark.read.parquet(os.path.join(medium_dir, "labels.parquet")).collect()}
     rows = [row for row in queries.document_quality(spark, medium_dir).collect() if row.held_out and row.doc_id in labels]
