@@ -40,8 +40,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids; the tokenizer lies in ``TOKENIZER_DIR``."""
-    encoded = byte_tokens.encode_texts(docs, byte_tokens.read_ranks(os.environ["TOKENIZER_DIR"]))
+    """Documents with their token ids, which are decoded again and compared with
+    the text; the tokenizer lies in ``TOKENIZER_DIR``."""
+    encoded = byte_tokens.encode_texts(docs, byte_tokens.read_ranks(os.environ["TOKENIZER_DIR"]), verify=True)
     return encoded.select("_doc.*", "n_tokens", "token_ids")
 
 

@@ -90,18 +90,28 @@ def read_ranks(folder: str, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, carry: list[str] | None = None) -> DataFrame:
+def verified_ids(tokenizer: TreeTokenizer, text: str) -> np.ndarray:
+    """Token ids of ``text``; an error if they do not decode to it."""
+    ids = tokenizer.encode(text)
+    if tokenizer.decode(ids) != text.encode():
+        raise ValueError(f"token ids do not give back the text that starts with {text[:40]!r}")
+    return ids
+
+
+def encode_texts(docs: DataFrame, ranks: bytes, carry: list[str] | None = None, verify: bool = False) -> DataFrame:
     """The columns ``carry`` of ``docs`` (all by default) packed in ``_doc``,
     ``n_tokens``, and ``token_ids`` as little-endian unsigned 32-bit integers.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens.  With ``verify``, the ids are decoded by
+    the same worker, and the job fails if that gives another text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = TreeTokenizer(shared.value)
         for batch in batches:
-            ids = [tokenizer.encode(text.as_py() or "") for text in batch["_text"]]
+            texts = (text.as_py() or "" for text in batch["_text"])
+            ids = [verified_ids(tokenizer, text) if verify else tokenizer.encode(text) for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["_doc"],
