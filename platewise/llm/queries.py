@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import byte_tokens, chosen_path, curriculum, exact_copies, language, quality, secret_scan, toxicity
+from platewise.llm import byte_tokens, chosen_path, curriculum, exact_copies, filter_audit, language, quality, secret_scan, toxicity
 from platewise.llm.storage import Workspace, is_held_out, labelled_sample
 from platewise.llm.url_rules import ALLOW, BLOCK, UrlFilter, judge_urls
 from platewise.llm.vector_groups import group_vectors
@@ -126,3 +126,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(secret_scan.joined_spans(base), 256).alias("base_sha256"),
         secret_scan.joined_spans().alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from every source, in each of their orders."""
+    return filter_audit.audit_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
