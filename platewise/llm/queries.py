@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import byte_tokens, chosen_path, curriculum, exact_copies, filter_audit, language, quality, secret_scan, toxicity
+from platewise.llm import (
+    byte_tokens,
+    chosen_path,
+    curriculum,
+    exact_copies,
+    filter_audit,
+    language,
+    quality,
+    secret_scan,
+    state_model,
+    toxicity,
+)
 from platewise.llm.storage import Workspace, is_held_out, labelled_sample
 from platewise.llm.url_rules import ALLOW, BLOCK, UrlFilter, judge_urls
 from platewise.llm.vector_groups import group_vectors
@@ -131,3 +142,21 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five text filters remove from every source, in each of their orders."""
     return filter_audit.audit_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document, by word frequencies and by a hidden
+    Markov model, both learned from four fifths of the documents."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = state_model.learn_states(docs.where(~held_out))
+    scored = state_model.score_texts(docs, model, ["doc_id"]).select("_doc.doc_id", "*")
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
