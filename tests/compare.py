@@ -11,7 +11,7 @@ import os
 import duckdb
 
 RAW = ["order_messages", "order_history", "reviews", "customers", "customer_changes",
-       "restaurants", "menu_items", "review_annotations"]
+       "restaurants", "menu_items", "review_annotations", "documents", "labels"]
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
