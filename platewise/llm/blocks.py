@@ -1,8 +1,8 @@
 """Comparing all members of a cell without holding a large cell in one task.
 
 A cell of up to ``limit`` rows is one group.  A larger one is cut into blocks,
-and every pair of its blocks becomes a group, so each pair of members meets in
-exactly one group and no group holds over ``2 * limit`` rows or so.
+and pairs of its blocks become groups, so no group holds over ``2 * limit`` rows
+or so.
 """
 
 from __future__ import annotations
@@ -15,22 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pair_blocks(rows: DataFrame, cell: str, size: str, member: str, limit: int) -> DataFrame:
-    """``rows`` with ``group`` (a 64-bit name of cell and block pair) and
-    ``side``: 0 if all pairs of the group are to be compared, else 1 or 2, and
-    only pairs across the sides are."""
-    blocks = F.ceil(F.col(size) / limit).cast("int")
-    own = F.pmod(F.xxhash64(member, F.lit(7)), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    paired = rows.withColumn("_blocks", blocks).withColumn("_own", own).withColumn("_other", other)
-    side = F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2)
-    group = F.xxhash64(cell, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return paired.withColumn("group", group).withColumn("side", side).drop("_blocks", "_own", "_other")
+def outsider_blocks(rows: DataFrame, cell: str, member: str, limit: int) -> DataFrame:
+    """``rows`` with ``group`` (a 64-bit name) and ``side``, so that each pair of
+    members of a cell of which at least one is an outsider meets in some group.
+
+    ``rows`` tell the ``size`` of their cell, its number of ``outsiders`` and
+    whether they are ``outside``.  All pairs of a group with side 0 are to be
+    compared.  Where a cell has more than ``limit`` members, each block of its
+    outsiders (side 1) meets each block of all members (side 2), so a large cell
+    with few outsiders is dealt out about once."""
+    members = F.ceil(F.col("size") / limit).cast("int")
+    strangers = F.ceil(F.col("outsiders") / limit).cast("int")
+    both = F.when(F.col("outside"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(2)))
+    dealt = rows.withColumn("side", F.explode(F.when(members == 1, F.array(F.lit(0))).otherwise(both)))
+    stranger = F.col("side") == 1
+    own = F.pmod(F.xxhash64(member, F.lit(7)), F.when(stranger, strangers).otherwise(members)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.when(stranger, members).otherwise(strangers) - 1))
+    dealt = dealt.withColumn("_own", own).withColumn("_other", other)
+    first, second = F.when(stranger, F.col("_own")).otherwise(F.col("_other")), F.when(stranger, F.col("_other")).otherwise(F.col("_own"))
+    return dealt.withColumn("group", F.xxhash64(cell, first, second)).drop("_own", "_other")
 
 
 def single_blocks(rows: DataFrame, cell: str, size: str, member: str, limit: int) -> DataFrame:
-    """Like :func:`pair_blocks`, but blocks are only compared within themselves.
-    Members of different cells meet in other blocks each time."""
+    """``rows`` with ``group`` and ``side`` 0: cells cut into blocks of ``limit``
+    members that are only compared within themselves.  Members of different cells
+    meet in other blocks each time."""
     block = F.pmod(F.xxhash64(member, cell), F.ceil(F.col(size) / limit))
     return rows.withColumn("group", F.xxhash64(cell, block)).withColumn("side", F.lit(0))
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.blocks import map_groups, pair_blocks, single_blocks, smallest_reachable
+from platewise.llm.blocks import map_groups, outsider_blocks, single_blocks, smallest_reachable
 from platewise.llm.components import connected_components, smallest_ids
 from platewise.llm.storage import ROW_KEYS, Workspace, retain, row_keys, splittable
 from platewise.llm.wordhash import U64, mix, shingle_set
@@ -33,8 +33,8 @@ class JoinSettings:
     so, so ``trees`` trees miss it with less than 1 in 10,000 at one level and
     1 in 100 at three.  Nodes of up to ``leaf`` sets are compared; after
     ``levels`` levels larger ones are too, block by block.  Pairs whose sketches
-    of ``hashes`` positions agree in less than ``promising`` (three standard
-    errors below the threshold) are not looked at further.
+    of ``hashes`` positions agree in less than ``promising`` (four standard
+    errors below the threshold, which loses 1 in 30,000) are not looked at further.
     """
 
     words: int = 5
@@ -46,9 +46,9 @@ class JoinSettings:
     fine_hashes: int = 256
 
     def promising(self, hashes: int) -> float:
-        """Three standard errors below the threshold, for sketches this long."""
+        """Four standard errors below the threshold, for sketches this long."""
         share = self.percent / 100
-        return share - 3 * (share * (1 - share) / hashes) ** 0.5
+        return share - 4 * (share * (1 - share) / hashes) ** 0.5
 
 
 def sketch(shingles: np.ndarray, hashes: int) -> np.ndarray:
@@ -129,19 +129,24 @@ def _first_level(classes: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _leaves(members: DataFrame, classes: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
-    """``(node, class, root, size)`` of the nodes to compare, given ``(node,
-    class, root)`` of the first level.  Nodes whose sets all have the same root
-    are connected and are dropped, so a large group of near-duplicates does not
-    branch on and on."""
+    """``(node, class, root, size, main, outsiders)`` of the nodes to compare,
+    given ``(node, class, root)`` of the first level.
+
+    Sets with the same root are connected, so in each node only the ``outsiders``
+    of its ``main`` root are open.  Nodes without any are dropped, and one with up
+    to ``settings.leaf`` of them is compared, however large its main group is.
+    The others branch again."""
     found = None
     for depth in range(1, settings.levels + 1):
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("root").alias("a"), F.max("root").alias("b"))
-        level = members.join(splittable(sizes.where("a <> b").select("node", "size")), "node")
-        level = work.save(level, f"level-{depth}")
+        groups = members.groupBy("node", "root").agg(F.count("*").alias("count"))
+        sizes = groups.groupBy("node").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("most"))
+        outsiders = (F.col("size") - F.col("most.count")).alias("outsiders")
+        sizes = sizes.select("node", "size", F.col("most.root").alias("main"), outsiders).where("outsiders > 0")
+        level = work.save(members.join(splittable(sizes), "node"), f"level-{depth}")
         last = depth == settings.levels
-        leaves = level if last else level.where(F.col("size") <= settings.leaf)
+        leaves = level if last else level.where(F.col("outsiders") <= settings.leaf)
         found = leaves if found is None else found.unionByName(leaves)
-        large = level.where(F.col("size") > settings.leaf)
+        large = level.where(F.col("outsiders") > settings.leaf)
         if last or large.isEmpty():
             return found
         roots = large.select("class", "root").distinct()
@@ -304,7 +309,8 @@ def group_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings())
         splittable(rooted.select("class", F.coalesce("root", "class").alias("root"))), "class"
     )
     leaves = _leaves(rooted, classes, settings, work).join(sets.select("class", "sketch"), "class")
-    groups = pair_blocks(leaves, "node", "size", "class", settings.leaf)
+    leaves = leaves.withColumn("outside", F.col("root") != F.col("main"))
+    groups = outsider_blocks(leaves, "node", "class", settings.leaf)
     undecided = work.save(map_groups(groups, _undecided(settings), "group long, side int, class binary"), "undecided")
     late = undecided.join(sets.select("class", "shingles"), "class")
     links = links.union(work.save(map_groups(late, _exact_links(settings), "a binary, b binary"), "late-links"))

@@ -15,18 +15,31 @@ from pyspark.sql import functions as F
 
 from platewise.llm.storage import Workspace, splittable
 
+#: Neighbours of a node that are tied in one go, and most nodes that have more.
+PART = 1_000
+HEAVY_NODES = 100_000
+
 
 def connected_components(links: DataFrame, work: Workspace, label: str = "components") -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``; the root is the
-    smallest node that can be reached.  Nodes without links are absent."""
+    smallest node that can be reached.  Nodes without links are absent.
+
+    A node with very many smaller neighbours has them tied part by part, and the
+    parts' smallest ones in the next step."""
     high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     stars = work.save(links.select(high, low).where("high <> low").distinct(), f"{label}-0")
     step, before = 0, None
     while (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()) != before and now[0]:
         step, before = step + 1, now
+        # At most HEAVY_NODES nodes can have more neighbours than this.
+        limit = max(PART, now[0] // HEAVY_NODES + 1)
+        parts = F.ceil(F.count("*") / limit).alias("parts")
+        heavy = F.broadcast(stars.groupBy("high").agg(parts).where("parts > 1"))
         smallest = stars.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("next"))
         moved = stars.join(splittable(smallest), "low", "left").select("high", F.coalesce("next", "low").alias("low"))
-        least = F.min("low").over(Window.partitionBy("high"))
+        part = F.pmod(F.xxhash64("low"), F.coalesce("parts", F.lit(1)))
+        moved = moved.join(heavy, "high", "left").withColumn("part", part)
+        least = F.min("low").over(Window.partitionBy("high", "part"))
         tied = moved.withColumn("least", least).select(
             F.explode(F.array(F.struct("high", "least"), F.struct(F.col("low").alias("high"), "least"))).alias("link")
         )
