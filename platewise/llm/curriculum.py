@@ -81,9 +81,9 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
 
     ``size`` counts the words of its text, ``source_size`` and ``target`` belong
     to its source, ``taken`` counts the words that the mix takes over all
-    passes, and ``passes`` lists each pass with its training position and
-    words.  A source's words add up to its target: the document where the target
-    ends is cut there.  A null source is a source of its own, a null or empty
+    passes, and ``passes`` lists the training position of each pass.  Documents
+    are taken whole: the one where a source's target ends is taken if that brings
+    the source's words nearer to the target.  A null source is a source of its own, a null or empty
     text has no words and is not taken.  Rows repeated in full are taken in turn
     like any others.
     """
@@ -109,39 +109,35 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     passes = []
     for turn in range(plan.max_passes):
         begins = F.col("offset") + turn * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - begins)).cast("long")
-        position = training_position(begins / F.col("target"), F.col("ramp_start"), F.col("ramp_end"))
-        passes.append(F.struct(position.alias("position"), words.alias("words")))
-    taken = F.aggregate("passes", F.lit(0).cast("long"), lambda total, one: total + one["words"])
+        # A document that ends past the target is taken if most of it lies before.
+        wanted = (F.col("size") > 0) & (2 * (F.col("target") - begins) >= F.col("size"))
+        demand = F.least(F.try_divide(begins, "target"), F.lit(1.0))
+        passes.append(F.when(wanted, training_position(demand, F.col("ramp_start"), F.col("ramp_end"))))
     return placed.select(
         "doc_id",
         "source",
         "size",
         "source_size",
         "target",
-        F.filter(F.array(*passes), lambda one: one["words"] > 0).alias("passes"),
+        F.array_compact(F.array(*passes)).alias("passes"),
         "_order",
         *ROW_KEYS,
-    ).withColumn("taken", taken)
+    ).withColumn("taken", F.size("passes") * F.col("size"))
 
 
 def first_position() -> Column:
     """Sort key of mixed documents: the first position, or for documents that
     are not taken a place after the end, spread so that they can be split."""
     unused = 1 + (F.col("_order") / F.lit(float(2**63)) + 1) / 2
-    return F.coalesce(F.get("passes", F.lit(0))["position"], unused)
+    return F.coalesce(F.get("passes", F.lit(0)), unused)
 
 
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """Documents in the order and number in which training reads them, with the
-    columns of ``docs``: a document taken twice appears twice, one taken in part
-    ends after its last taken word, one not taken is gone.  Rows repeated in full
+    columns of ``docs``: a document taken twice appears twice, one not taken is
+    gone.  Rows repeated in full
     appear as often as all of them together are taken."""
-    turns = mixed.where("taken > 0").select(*ROW_KEYS, "size", F.explode("passes").alias("turn"))
-    turns = turns.groupBy(*ROW_KEYS, "size").agg(F.collect_list("turn").alias("turns"))
-    found = retain(docs, turns).select("_doc", "size", F.explode("turns").alias("turn"))
-    pieces = F.regexp_extract_all("_doc.text", F.lit(rf"([\x20\x09-\x0D]*{WORD})"), F.lit(1))
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("turn.words").cast("int")), "")
-    text = F.when(F.col("turn.words") < F.col("size"), cut).otherwise(F.col("_doc.text"))
-    ordered = found.withColumn("_doc", F.col("_doc").withField("text", text)).orderBy("turn.position", "_doc.doc_id")
-    return ordered.select("_doc.*")
+    turns = mixed.select(*ROW_KEYS, F.explode("passes").alias("position"))
+    turns = turns.groupBy(*ROW_KEYS).agg(F.collect_list("position").alias("positions"))
+    found = retain(docs, turns).select("_doc", F.explode("positions").alias("position"))
+    return found.orderBy("position", "_doc.doc_id").select("_doc.*")
