@@ -38,20 +38,28 @@ class LanguageSettings:
 
 
 def letters_only(text: str | None) -> str:
-    """Lower-case words of a text, with single spaces for all else."""
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """Lower-case words of a text, with single spaces for all else; empty if it
+    has no letter, only digits or signs such as a superscript two."""
+    letters = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return letters if any(map(str.isalpha, letters)) else ""
 
 
 def learn_dictionaries(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> dict[str, bytes]:
     """Dictionary content per language, from ``text`` and non-null ``lang``.
 
     Uses a bounded sample: ``samples`` documents of each language, picked by a
-    hash of the text, never held-out ones.
+    hash, never held-out ones.  Only documents whose hash is low for the size of
+    their language are looked at, so the sample costs the same for any number of
+    partitions.
     """
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    usable = docs.where(F.col("lang").isNotNull() & ~is_held_out() & (F.length("text") >= 20))
+    sizes = usable.groupBy("lang").count()
+    draw = F.xxhash64("doc_id", "text")
+    pick = Window.partitionBy("lang").orderBy("draw", "text")
     sample = (
-        docs.where(F.col("lang").isNotNull() & ~is_held_out() & (F.length("text") >= 20))
-        .select("lang", F.substring("text", 1, 4 * settings.sample_chars).alias("text"))
+        usable.select("lang", draw.alias("draw"), F.substring("text", 1, 4 * settings.sample_chars).alias("text"))
+        .join(sizes, "lang")
+        .where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 4 * settings.samples)
         .withColumn("place", F.row_number().over(pick))
         .where(F.col("place") <= settings.samples)
         .orderBy("lang", F.desc("place"))
