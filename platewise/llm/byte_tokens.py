@@ -2,9 +2,9 @@
 
 A long text is encoded in halves, recursively.  Where two encoded neighbours
 meet, only a window around the seam is encoded again; it grows until each of its
-ends lies between a visible character and white space.  No token crosses such a
-place, and no pattern of the tokenizer looks across it, so all tokens outside
-the window are those of the whole text.
+ends lies between a visible character and white space, or between a letter and a
+punctuation mark.  No token crosses such a place, and no pattern of the tokenizer
+looks across it, so all tokens outside the window are those of the whole text.
 """
 
 from __future__ import annotations
@@ -29,8 +29,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARS = 4096
 LEAF_IDS = 4096
 
-#: White space after a visible character: tokens never cross the place between.
-_BREAK = re.compile(r"(?<=\S)[ \n]")
+#: White space after a visible character, and a full stop, comma or the like after
+#: a letter: tokens never cross the place between.
+_BREAK = re.compile(r"(?<=\S)[ \n]|(?<=[a-zA-Zぁ-ゖァ-ヺ一-龥가-힣])[.,:;!?()、。，：；！？（）]")
+
+#: Runs of white space that are too long for the pattern, which would look ahead
+#: from each of their characters.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 class TreeTokenizer:
@@ -48,7 +53,14 @@ class TreeTokenizer:
         self.leaf_ids = leaf_ids
 
     def _leaf(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), np.uint32)
+        ids, start = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The pattern leaves the last character of a run to what follows it.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[start : run.start()])
+            ids += self.encoding._encode_single_piece(text[run.start() : end])
+            start = end
+        return np.array(ids + self.encoding.encode_ordinary(text[start:]), np.uint32)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``."""
