@@ -31,13 +31,18 @@ class DigestIndex:
     """Digests of all texts seen so far, with the row that represents each.
 
     ``path`` is a folder on shared storage and may hold an index from earlier
-    runs, which must be opened with the same number of buckets (the session's
-    shuffle partitions by default).
+    runs.  The number of buckets (the session's shuffle partitions by default) is
+    stored beside a new index; opening one with another number is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = f"{path.rstrip('/')}-layout"
+        wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.range(1).select(F.lit(wanted).alias("buckets")).write.mode("ignore").parquet(layout)
+        self.buckets = spark.read.parquet(layout).first()["buckets"]
+        if buckets not in (None, self.buckets):
+            raise ValueError(f"the index in {path} has {self.buckets} buckets, not {buckets}")
         self.table = f"text_digests_{hashlib.md5(path.encode()).hexdigest()}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, keep_row BIGINT, batch STRING) "
@@ -54,9 +59,13 @@ class DigestIndex:
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
 
 
-def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def find_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """Match ``docs`` with each other and with everything in ``index``.
 
+    ``batch`` names this delivery of documents.  If a run fails after its texts
+    were added to the index, running it again under the same name keeps the same
+    documents; without a name, each run is a delivery of its own.
+
     Returns one row per document: ``doc_id``, ``keep_id`` (the document that
     stands for the text), ``group_size`` (rows of ``docs`` with this text),
     ``kept``, ``text_sha256`` and the row keys.  Of new equal texts the largest
@@ -65,7 +74,7 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     of rows repeated in full is kept.
     """
     work = Workspace(docs.sparkSession, "exact-copies")
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     rows = docs.select("doc_id", text_digest().alias("digest"), *row_keys())
     rows = work.save(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
     best = F.max(F.struct("doc_id", "row"))
@@ -75,12 +84,16 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
         "groups",
     )
     index.append(groups, batch)
-    settled = work.save(index.read().hint("merge").join(groups.select("digest", "group_size"), "digest"), "settled")
-    return rows.join(settled, "digest").select(
+    chosen = groups.select("digest", "group_size", F.col("keep_id").alias("new_id"), F.col("keep_row").alias("new_row"))
+    own = F.col("batch") == batch
+    settled = index.read().hint("merge").join(chosen, "digest").select(
+        "digest", "group_size", F.when(own, F.col("new_id")).otherwise(F.col("keep_id")).alias("keep_id"), F.when(own, F.col("new_row")).alias("kept_row")
+    )
+    return rows.join(work.save(settled, "settled"), "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
-        ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"),
+        F.col("row").eqNullSafe(F.col("kept_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         *ROW_KEYS,
     )
