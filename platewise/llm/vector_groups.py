@@ -66,7 +66,9 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _fit_centres(classes: DataFrame, count: int, settings: VectorSettings) -> np.ndarray:
-    sample = classes.select("class", "embedding").orderBy("class").limit(settings.sample).toArrow()["embedding"]
+    # A first choice by hash keeps most vectors from being sent anywhere.
+    drawn = classes.where((F.xxhash64("class") / 2.0**64 + 0.5) * count <= 2 * settings.sample)
+    sample = drawn.select("class", "embedding").orderBy("class").limit(settings.sample).toArrow()["embedding"]
     lengths = [len(one) for one in sample]
     width = Counter(lengths).most_common(1)[0][0]
     usable = pa.array([one.as_py() for one, n in zip(sample, lengths, strict=True) if n == width])
