@@ -17,25 +17,30 @@ from platewise.llm.storage import Workspace, retain
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear."""
+    """Documents whose language is clear.  Null and empty texts and those without a
+    letter have none; repeated rows stay."""
     found = language.identify_languages(docs, language.learn_dictionaries(docs))
     return found.where("not rejected").select("_doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text: that with the largest id, null being smallest.  A
+    null text equals an empty one; of rows repeated in full one stays."""
     index = exact_copies.DigestIndex(spark, Workspace(spark, "digest-index").path("digests"))
     return retain(docs, exact_copies.find_copies(docs, index).where("kept").select(*exact_copies.ROW_KEYS)).select("_doc.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates: that with the smallest id.
+    Texts without words are in no group and stay."""
     kept = chosen_path.group_near_copies(docs).where("kept").select(*chosen_path.ROW_KEYS)
     return retain(docs, kept).select("_doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often and in the order in which training reads them."""
+    """Documents as often, zero to two times, and in the order in which training
+    reads them, each with its whole text.  A null source is one of its own; texts
+    without words are not read."""
     return curriculum.training_order(docs, curriculum.mix_sources(docs))
 
 

@@ -53,7 +53,8 @@ def test_url_rules(spark):
     assert len(found) == len(urls)
     assert [found[k].rule for k in range(10)] == ["www.example.com/en/", "example.com/en/", "com/", "net/es/", None, None, None, None, None, "com/"]
     assert found[0].host == "www.example.com" and found[1].path == "/en/1" and found[7].host == ""
-    assert found[10].rule is None and found[10].verdict == "block" and found[10].confidence == 1.0
+    # The rules of one ending say nothing about other hosts.
+    assert found[10].rule is None and found[10].verdict == "allow" and found[10].confidence is None
     assert judge_urls(pages.limit(0), UrlFilter(rules=())).count() == 0
 
 
@@ -66,13 +67,20 @@ def test_blocked_folders_do_not_block_the_rest_of_a_host(spark):
 
 
 def test_deeper_folders_and_query_keys_form_rules(spark):
-    rules = (("a.com/x/ads/", "block"), ("a.com/", "allow"))
-    urls = [f"http://a.com/x/{folder}/{k}.html" for folder in ("ads", "news") for k in range(10)]
-    urls += ["http://b.org/x/ads/1", "http://b.org/x/news/1", "http://b.org/x/1?print=1"] + [f"http://a.com/y/{k}?q=1&print={k}" for k in range(10)]
+    sites = ("a.com", "c.org", "d.net")
+    rules = [rule for site in sites for rule in ((f"{site}/x/ads/", "block"), (f"{site}/", "allow"))]
+    asked = ["http://b.io/x/ads/1", "http://b.io/x/news/1", "http://b.io/x/1?print=1", "http://b.io/" + "/".join(f"long{k}" for k in range(40))]
+    urls = asked + [f"http://{site}/x/{folder}/{k}.html" for site in sites for folder in ("ads", "news") for k in range(10)]
+    urls += [f"http://{site}/y/{k}?q=1&print={k}" for site in sites for k in range(10)]
+    # A long path must not multiply the combinations of its tokens.
+    urls += [f"http://a.com/{'/'.join(f'long{n}' for n in range(40))}/{k}" for k in range(10)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
-    found = {row.page_id: row for row in judge_urls(pages, UrlFilter(rules=rules)).collect()}
-    assert [found[k].verdict for k in (20, 21, 22)] == ["block", "allow", "allow"]
-    assert found[22].confidence == 1.0
+    found = {row.page_id: row for row in judge_urls(pages, UrlFilter(rules=tuple(rules))).collect()}
+    assert [found[k].verdict for k in range(4)] == ["block", "allow", "allow", "allow"]
+    assert found[2].confidence == 1.0
+    # Without the other two sites, the first one decides over its own pages only.
+    alone = {row.page_id: row for row in judge_urls(pages, UrlFilter(rules=tuple(rules[:2]))).collect()}
+    assert alone[0].verdict == "allow" and alone[4].verdict == "block"
 
 
 def test_vector_groups_match_all_pairs(spark):
