@@ -61,7 +61,7 @@ def build_fact_reviews(spark: SparkSession, base_dir: str, make_model: MakeModel
     """The review fact, appended from the stream of landed reviews, with the
     replies of ``make_model``'s chat model or else of the keyword classifier."""
     lake = _new_lake(spark)
-    refresh.append_fact_reviews(Inputs(spark, base_dir).raw, lake, make_model)
+    refresh.append_fact_reviews(Inputs(spark, base_dir).raw.stream("reviews"), lake, make_model)
     return lake.read("silver", "fact_reviews")
 
 

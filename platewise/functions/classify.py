@@ -134,14 +134,14 @@ def classify_with_model(
         for pdf in batches:
             replies = []
             for text in pdf[text_col]:
-                replies.append(None if text is None else _call_with_retry(model, text, max_attempts))
+                replies.append(None if text is None else call_with_retry(model, text, max_attempts))
             pdf[reply_col] = replies
             yield pdf
 
     return df.mapInPandas(run, out_schema)
 
 
-def _call_with_retry(model: Callable[[str], str], text: str, max_attempts: int) -> str:
+def call_with_retry(model: Callable[[str], str], text: str, max_attempts: int) -> str:
     for attempt in range(1, max_attempts + 1):
         try:
             return model(text)

@@ -22,11 +22,20 @@ def parse_order_payload(text: Column) -> Column:
 
     Non-JSON, empty or NULL text gives NULL fields; a wrongly typed field is
     NULL on its own, except that numbers, arrays and objects read into a text
-    field keep their JSON text.  Quoted amounts, "NaN" included, are NULL.
+    field keep their JSON text (and so do booleans, see ``without_boolean``).
+    Quoted amounts, "NaN" included, are NULL.
     """
     return F.from_json(text, ORDER_PAYLOAD, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
+def without_boolean(payload: Column, name: str) -> Column:
+    """The parsed text field ``name``, or NULL if ``payload`` has a JSON boolean
+    there.  Only where the field reads true or false is the payload looked at again."""
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(payload), f"$.{name}", "variant"))
+    doubtful = F.col(name).isin("true", "false")
+    return F.when(~F.coalesce(doubtful & (kind == "BOOLEAN"), F.lit(False)), F.col(name)).alias(name)
+
+
 def parse_order_lines(items_text: Column) -> Column:
     """Read the ``items`` JSON text as an array of order lines.
 
@@ -46,8 +55,3 @@ def parse_order_time(text: Column) -> Column:
 def to_money(amount: Column) -> Column:
     """Round a double half up to two decimals; NULL if it does not fit."""
     return amount.try_cast(MONEY)
-
-
-def round_half_up(value: Column, scale: int = 2) -> Column:
-    """Round half up (Spark's ``round``), for decimal or integral means."""
-    return F.round(value, scale)

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from platewise.functions.parsing import decode_text, parse_order_payload
-from platewise.schemas import BRONZE_ORDER_COLUMNS
+from platewise.functions.parsing import decode_text, parse_order_payload, without_boolean
+from platewise.schemas import BRONZE_ORDER_COLUMNS, ORDER_PAYLOAD
 
 
 def bronze_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -18,10 +19,15 @@ def bronze_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     nine-field schema.  Of the message's own columns only those in ``keep`` stay.
     Works on a batch read of the topic and on a stream alike.
     """
-    payload = parse_order_payload(decode_text(F.col("value")))
+    text = decode_text(F.col("value"))
     # The payload's fields are generator output, so filters on them never
     # re-run the JSON parse.
-    return messages.select(*keep, F.inline(F.array(payload)))
+    parsed = messages.select(*keep, text.alias("_payload"), F.inline(F.array(parse_order_payload(text))))
+    fields = [
+        without_boolean(F.col("_payload"), field.name) if isinstance(field.dataType, StringType) else field.name
+        for field in ORDER_PAYLOAD.fields
+    ]
+    return parsed.select(*keep, *fields)
 
 
 def backfill_historical_orders(bronze: DataFrame, history: DataFrame) -> DataFrame:
