@@ -53,7 +53,8 @@ def learn_dictionaries(docs: DataFrame, settings: LanguageSettings = LanguageSet
     partitions.
     """
     usable = docs.where(F.col("lang").isNotNull() & ~is_held_out() & (F.length("text") >= 20))
-    sizes = usable.groupBy("lang").count()
+    # One row per language, each of which gets a dictionary here anyway.
+    sizes = F.broadcast(usable.groupBy("lang").count())
     draw = F.xxhash64("doc_id", "text")
     pick = Window.partitionBy("lang").orderBy("draw", "text")
     sample = (
