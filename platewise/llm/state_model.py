@@ -218,13 +218,15 @@ def _improve(encoded: DataFrame, states: States, share: np.ndarray, settings: St
     Each task adds up its own counts; the cluster adds up those of all tasks, in
     as many rows as there are parameters."""
     names = [f"state_{k}" for k in range(settings.states)]
-    shared = encoded.sparkSession.sparkContext.broadcast(states)
+    # Single precision is enough for expected counts and takes half the time.
+    single = States(*[part.astype(np.float32) for part in (states.first, states.moves, states.emits)])
+    shared = encoded.sparkSession.sparkContext.broadcast(single)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for sequences in _pieces((one.as_py() for batch in batches for one in batch["codes"]), settings.piece):
             first, moves, classes = expected_counts(sequences, shared.value)
-            counts = np.concatenate([first[None], moves, classes])
+            counts = np.concatenate([first[None], moves, classes]).astype(np.float64)
             total = counts if total is None else total + counts
         if total is not None:
             cells = np.flatnonzero(total.any(axis=1))
@@ -281,7 +283,7 @@ def score_texts(docs: DataFrame, model: StateModel, carry: list[str] | None = No
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         states, hashes, weights = shared.value
-        codes, n_tokens, n_known, weight, rare = [], [], [], [], []
+        codes, n_tokens, n_known, weight, rare_words, rare_times = [], [], [], [], [], []
         for text in batch["_text"]:
             words, classes = read_words(text.as_py(), settings)
             codes.append(np.append(classes, np.uint16(settings.end)))
@@ -292,19 +294,22 @@ def score_texts(docs: DataFrame, model: StateModel, carry: list[str] | None = No
             n_tokens.append(len(classes) + 1)
             n_known.append(int(times[found].sum()) + known_end)
             weight.append(float(weights[place[found]] @ times[found]) + ends)
-            rare.append([{"word": word, "times": n} for word, n in zip(words[~found].view(np.int64).tolist(), times[~found].tolist(), strict=True)])
+            rare_words.append(words[~found].view(np.int64))
+            rare_times.append(times[~found])
         sizes, logs = np.array(n_tokens), np.empty(len(codes))
         for rows in _bundles(sizes, 500_000):
             lengths = sizes[rows]
             logs[rows] = log_likelihoods(Sequences(np.concatenate([codes[k] for k in rows]), np.cumsum(lengths) - lengths, lengths), states)
-        kind = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())]))
-        arrays = [pa.array(sizes), pa.array(n_known, pa.int64()), pa.array(weight, pa.float64()), pa.array(logs / np.log(10)), pa.array(rare, kind)]
+        ends_at = np.cumsum([0, *map(len, rare_words)]).astype(np.int32)
+        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(rare_words)), pa.array(np.concatenate(rare_times))], ["word", "times"])
+        rare = pa.ListArray.from_arrays(ends_at, pairs)
+        arrays = [pa.array(sizes), pa.array(n_known, pa.int64()), pa.array(weight, pa.float64()), pa.array(logs / np.log(10)), rare]
         return pa.RecordBatch.from_arrays([batch["_doc"], batch["_row"], *arrays], ["_doc", "_row", "n_tokens", "n_known", "weight", "state_score", "rare"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1_000):
-                yield score(batch.slice(start, 1_000))
+            for start in range(0, len(batch), 4_000):
+                yield score(batch.slice(start, 4_000))
 
     rows = packed(docs, carry).withColumn("_row", F.monotonically_increasing_id())
     schema = rows.select("_doc", "_row").schema.add("n_tokens", "long").add("n_known", "long").add("weight", "double")
