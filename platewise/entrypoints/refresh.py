@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.config import ensure_utc, new_run_dir
+from platewise.config import ensure_utc, materialize, new_run_dir
 from platewise.plans import bronze, gold, silver
 from platewise.plans.refresh import default_cutoff, refresh_layers, refresh_report, restate_sales_summary, summary_changes
 from platewise.sources.sinks import Lakehouse
@@ -34,11 +34,11 @@ def restate_late_orders(spark: SparkSession, base_dir: str, cutoff: F.Column | N
     raw = RawTables(spark, base_dir)
     messages = raw.order_messages()
     cutoff = default_cutoff(messages) if cutoff is None else cutoff
-    before = gold.sales_summary(silver.fact_orders(bronze.bronze_orders(messages.filter(F.col("timestamp") <= cutoff))))
-    after = gold.sales_summary(silver.fact_orders(bronze.bronze_orders(messages)))
-    changes = summary_changes(before, after)
-
     lake = Lakehouse(spark, new_run_dir(spark, "restate"), prefix=f"restate_{uuid.uuid4().hex[:8]}_")
-    lake.write(before, "gold", "sales_summary", partition_by=["order_date"])
+    early = messages.filter(F.col("timestamp") <= cutoff)
+    lake.write(gold.sales_summary(silver.fact_orders(bronze.bronze_orders(early))), "gold", "sales_summary", partition_by=["order_date"])
+    # Both marts are stored once, and compared before the first one is restated.
+    after = materialize(gold.sales_summary(silver.fact_orders(bronze.bronze_orders(messages))))
+    changes = materialize(summary_changes(lake.read("gold", "sales_summary"), after))
     restate_sales_summary(lake, after, changes)
     return changes
