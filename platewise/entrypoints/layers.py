@@ -1,8 +1,10 @@
 """Bronze, silver and gold datasets and their building blocks.
 
 Jobs named ``build_`` write their table, tagged with its layer, and return what
-the catalog then holds under its name; the others are reports over the raw
-tables of one folder.
+the catalog then holds under its name.  Given a ``lake``, they write it there, where
+later jobs find it, and read the facts that the lake already has instead of parsing
+raw tables; otherwise the table belongs to the run alone.  The
+other jobs are reports over the raw tables of one folder.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ def _new_lake(spark: SparkSession) -> Lakehouse:
     return Lakehouse(spark, new_run_dir(spark, "layers"), prefix=f"layers_{uuid.uuid4().hex[:8]}_")
 
 
-def _published(df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def _published(
+    df: DataFrame, layer: str, name: str, lake: Lakehouse | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
     """Rewrite a table and return its rows, in the order of columns of ``df``."""
-    lake = _new_lake(df.sparkSession)
+    lake = lake or _new_lake(df.sparkSession)
     lake.write(df, layer, name, partition_by=partition_by)
     return lake.read(layer, name).select(*df.columns)
 
@@ -35,9 +39,9 @@ def backfill_historical_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return _published(Inputs(spark, base_dir).bronze_orders(with_history=True), "bronze", "bronze_orders")
 
 
-def build_fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_fact_orders(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The order fact over the decoded topic, with its rule failures on record."""
-    lake = _new_lake(spark)
+    lake = lake or _new_lake(spark)
     refresh.write_fact_orders(Inputs(spark, base_dir).bronze_orders(), lake)
     return lake.read("silver", "fact_orders")
 
@@ -65,31 +69,31 @@ def build_fact_reviews(spark: SparkSession, base_dir: str, make_model: MakeModel
     return lake.read("silver", "fact_reviews")
 
 
-def build_dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_dim_customers(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Clean customers with a loyalty tier from lifetime spend."""
-    return _published(Inputs(spark, base_dir).dim_customers(), "silver", "dim_customers")
+    return _published(Inputs(spark, base_dir, lake).dim_customers(), "silver", "dim_customers", lake)
 
 
-def build_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_customer_history(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Every version of each customer with the time it was valid."""
-    raw = Inputs(spark, base_dir).raw
-    return _published(customer_history(raw.customers(), raw.customer_changes()), "silver", "customer_history")
+    raw = Inputs(spark, base_dir, lake).raw
+    return _published(customer_history(raw.customers(), raw.customer_changes()), "silver", "customer_history", lake)
 
 
-def build_dim_restaurants(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_dim_restaurants(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Clean restaurants, one row per id."""
-    return _published(Inputs(spark, base_dir).dim_restaurants(), "silver", "dim_restaurants")
+    return _published(Inputs(spark, base_dir, lake).dim_restaurants(), "silver", "dim_restaurants", lake)
 
 
-def build_dim_menu_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_dim_menu_items(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Clean menu lines, one row per item id."""
-    return _published(Inputs(spark, base_dir).dim_menu_items(), "silver", "dim_menu_items")
+    return _published(Inputs(spark, base_dir, lake).dim_menu_items(), "silver", "dim_menu_items", lake)
 
 
-def build_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_sales_summary(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The daily sales mart."""
-    summary = gold.sales_summary(Inputs(spark, base_dir).fact_orders())
-    return _published(summary, "gold", "sales_summary", partition_by=["order_date"])
+    summary = gold.sales_summary(Inputs(spark, base_dir, lake).fact_orders())
+    return _published(summary, "gold", "sales_summary", lake, partition_by=["order_date"])
 
 
 def customer_order_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,21 +129,24 @@ def customer_item_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.sorted_customer_item_quantities(inputs.fact_orders(), inputs.fact_order_items())
 
 
-def build_customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_customer_360(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The customer 360 mart."""
-    inputs = Inputs(spark, base_dir)
-    # Both facts come from one parse of the topic; the order fact, read four
-    # times, is kept as well.
-    bronze_rows = materialize(inputs.bronze_orders())
-    orders = materialize(silver.fact_orders(bronze_rows))
+    inputs = Inputs(spark, base_dir, lake)
+    if lake is not None and lake.has("silver", "fact_orders") and lake.has("silver", "fact_order_items"):
+        orders, items = inputs.fact_orders(), inputs.fact_order_items()
+    else:
+        # Both facts come from one parse of the topic; the order fact, read four
+        # times, is kept as well.
+        bronze_rows = materialize(inputs.bronze_orders())
+        orders, items = materialize(silver.fact_orders(bronze_rows)), silver.fact_order_items(bronze_rows)
     customers = gold.customer_360(
         silver.dim_customers(inputs.raw.customers(), orders),
         orders,
-        silver.fact_order_items(bronze_rows),
+        items,
         inputs.fact_reviews(),
         inputs.dim_restaurants(),
     )
-    return _published(customers, "gold", "customer_360")
+    return _published(customers, "gold", "customer_360", lake)
 
 
 def restaurant_review_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,10 +154,10 @@ def restaurant_review_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.restaurant_review_stats(Inputs(spark, base_dir).fact_reviews())
 
 
-def build_restaurant_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_restaurant_reviews(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The restaurant review mart."""
-    inputs = Inputs(spark, base_dir)
-    return _published(gold.restaurant_reviews(inputs.fact_reviews(), inputs.dim_restaurants()), "gold", "restaurant_reviews")
+    inputs = Inputs(spark, base_dir, lake)
+    return _published(gold.restaurant_reviews(inputs.fact_reviews(), inputs.dim_restaurants()), "gold", "restaurant_reviews", lake)
 
 
 def restaurant_issue_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:

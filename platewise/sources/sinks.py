@@ -132,6 +132,10 @@ class Lakehouse:
         self.register(layer, name, df.dtypes, partition_by)
         return self.table(layer, name)
 
+    def has(self, layer: str, name: str) -> bool:
+        """Whether the table was written, by this application or an earlier one."""
+        return self.spark.catalog.tableExists(self.table(layer, name)) or self._version(layer, name) is not None
+
     def drop_old_versions(self, layer: str, name: str) -> list[str]:
         """Remove replaced versions that this object wrote itself, and return the
         folders of those left from earlier runs, for the storage's retention."""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.config import new_run_dir
-from platewise.entrypoints import live, streams
+from platewise.entrypoints import layers, live, streams
 from platewise.functions.classify import KeywordReplyModel
 from platewise.plans import gold, silver
 from platewise.plans.bronze import bronze_orders
@@ -60,6 +60,17 @@ def test_live_tables_do_not_depend_on_deliveries(spark, small_dir):
     assert again == found and files_below(root) == before
 
 
+def test_marts_read_the_facts_of_their_lake(spark, small_dir):
+    """A mart built in a lake follows the lake's own order fact, not the topic."""
+    lake = Lakehouse(spark, new_run_dir(spark, "built"), f"m_{uuid.uuid4().hex[:6]}_")
+    facts = layers.build_fact_orders(spark, small_dir, lake)
+    one = facts.limit(1).collect()
+    lake.write(spark.createDataFrame(one, facts.schema), "silver", "fact_orders")
+    built = layers.build_sales_summary(spark, small_dir, lake).collect()
+    assert [(row.order_date, row.total_revenue) for row in built] == [(one[0].order_date, one[0].total_amount)]
+    assert lake.read("gold", "sales_summary").count() == 1
+
+
 def test_texts_are_asked_about_once(spark):
     """Each request of the made-up model leaves a file, and some requests fail."""
     folder = new_run_dir(spark, "asked").removeprefix("file:")
