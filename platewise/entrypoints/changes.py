@@ -9,11 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.config import ensure_utc, new_run_dir
 from platewise.operators.changes import change_rows, live_rows, merge_changes, snapshot_state
 from platewise.plans.customer_changes import CUSTOMER_VALUES, apply_changes_in_runs, landing_order_runs
-from platewise.sources.relational import land_tables
+from platewise.sources.increments import IncrementalLanding
+from platewise.sources.relational import Database, land_tables
 from platewise.sources.sinks import Lakehouse
 from platewise.sources.tables import RawTables
 
-LANDED_TABLES = ["customers", "restaurants", "menu_items", "order_history", "reviews"]
+#: Source tables that are copied whole, and their keys.
+LANDED_TABLES = {
+    "customers": "customer_id",
+    "restaurants": "restaurant_id",
+    "menu_items": "item_id",
+    "order_history": "order_id",
+    "reviews": "review_id",
+}
+
+#: Growing source tables and the column in whose order their rows arrive.
+GROWING_TABLES = {
+    "restaurants": "updated_at",
+    "menu_items": "updated_at",
+    "reviews": "review_timestamp",
+    "customer_changes": "changed_at",
+}
 
 
 def apply_customer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,10 +59,36 @@ def apply_customer_changes_incremental(spark: SparkSession, base_dir: str, runs:
     return apply_changes_in_runs(spark, raw.customers(), landing_order_runs(raw.customer_changes(), runs), root)
 
 
-def land_relational_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+def _landing_lake(spark: SparkSession) -> Lakehouse:
+    return Lakehouse(spark, new_run_dir(spark, "landing"), prefix=f"landing_{uuid.uuid4().hex[:8]}_")
+
+
+def land_relational_snapshots(
+    spark: SparkSession, base_dir: str, lake: Lakehouse | None = None, database: Database | None = None
+) -> DataFrame:
     """Copy the five database tables into bronze unchanged and report the rows
-    landed and distinct first-column keys per table."""
+    landed and distinct first-column keys per table.  They are read from
+    ``database``, or else from their stored copies."""
     ensure_utc(spark)
     raw = RawTables(spark, base_dir)
-    lake = Lakehouse(spark, new_run_dir(spark, "landing"), prefix=f"landing_{uuid.uuid4().hex[:8]}_")
-    return land_tables(lake, {name: raw.read(name) for name in LANDED_TABLES})
+
+    sources = {
+        name: raw.read(name) if database is None else database.by_key(name, key) for name, key in LANDED_TABLES.items()
+    }
+    return land_tables(lake or _landing_lake(spark), sources)
+
+
+def land_relational_increments(
+    spark: SparkSession, base_dir: str, lake: Lakehouse | None = None, database: Database | None = None
+) -> DataFrame:
+    """Append to bronze what four growing tables have gained since the run before
+    over the same ``lake``, and report what has landed.  They are read from
+    ``database``, or else from their stored copies."""
+    ensure_utc(spark)
+    raw, landing = RawTables(spark, base_dir), IncrementalLanding(lake or _landing_lake(spark))
+    for name, mark in GROWING_TABLES.items():
+        if database is None:
+            landing.land(name, mark, lambda since: raw.read(name))
+        else:
+            landing.land(name, mark, lambda since: database.by_time(name, mark, since))
+    return landing.report(GROWING_TABLES)

@@ -2,13 +2,15 @@
 
 ``read_jdbc_table`` reads a table in parallel slices: Spark splits the range
 of a numeric, date or timestamp column into ``slices`` predicates and each
-task reads one slice over its own connection.  ``land_tables`` copies
-sources into bronze unchanged and reports what it wrote.
+task reads one slice over its own connection.  ``Database`` finds the ranges
+itself, also for text keys.  ``land_tables`` copies sources into bronze
+unchanged and reports what it wrote.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,55 @@ def read_jdbc_table(
     return reader.load()
 
 
+@dataclass(frozen=True)
+class Database:
+    """A SQL database at a JDBC address, whose tables are read in ``slices``."""
+
+    spark: SparkSession
+    url: str
+    properties: Mapping[str, str] = field(default_factory=dict)
+    slices: int = 8
+
+    def _query(self, statement: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(url=self.url, query=statement, **self.properties).load()
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
+    def by_time(self, table: str, column: str, since: int | None = None) -> DataFrame:
+        """The table in slices of a timestamp column's range, from ``since`` (in
+        microseconds since 1970) where only later rows will be used."""
+        name = self._quoted(column)
+        low, high = self._query(f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}").select(
+            *[F.date_format(end, "yyyy-MM-dd HH:mm:ss.SSSSSS") for end in (
+                F.greatest("low", F.timestamp_micros(F.lit(since).cast("long"))), F.col("high"))]
+        ).first()
+        if low is None or high is None or low >= high:
+            return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        return read_jdbc_table(self.spark, self.url, table, column, low, high, self.slices, self.properties)
+
+    def by_key(self, table: str, key: str) -> DataFrame:
+        """The table in slices of about equal numbers of rows, cut at values of a
+        text key.  The database needs ``OFFSET`` and ``FETCH``, and should have an
+        index on the key."""
+        name = self._quoted(key)
+        rows = int(self._query(f"SELECT COUNT({name}) AS n FROM {table}").first()[0])
+        places = sorted({rows * part // self.slices for part in range(1, self.slices)} - {0})
+        if not places:
+            return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        cuts = " UNION ALL ".join(
+            f"SELECT * FROM (SELECT {name} AS k FROM {table} WHERE {name} IS NOT NULL ORDER BY {name} "
+            f"OFFSET {place} ROWS FETCH NEXT 1 ROWS ONLY) c{place}"
+            for place in places
+        )
+        # The database's own order decides, so cuts keep the order of their places.
+        values = list(dict.fromkeys("'" + row[0].replace("'", "''") + "'" for row in self._query(cuts).collect()))
+        slices = [f"{name} < {values[0]} OR {name} IS NULL"]
+        slices += [f"{name} >= {low} AND {name} < {high}" for low, high in zip(values, values[1:])]
+        slices.append(f"{name} >= {values[-1]}")
+        return self.spark.read.jdbc(self.url, table, predicates=slices, properties=dict(self.properties))
+
+
 def land_tables(lake: Lakehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Write each source unchanged as a bronze table of the same name.
 
