@@ -18,6 +18,8 @@ from platewise.entrypoints.inputs import Inputs
 from platewise.functions.classify import MakeModel
 from platewise.plans import gold, reconciliation, refresh, silver
 from platewise.plans.customer_history import customer_history
+from platewise.plans.restaurants import restaurant_360
+from platewise.plans.sales_cube import sales_cube
 from platewise.sources.sinks import Lakehouse
 
 
@@ -160,6 +162,27 @@ def build_restaurant_reviews(spark: SparkSession, base_dir: str, lake: Lakehouse
     return _published(gold.restaurant_reviews(inputs.fact_reviews(), inputs.dim_restaurants()), "gold", "restaurant_reviews", lake)
 
 
+def build_restaurant_360(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """The restaurant 360 mart."""
+    inputs = Inputs(spark, base_dir, lake)
+    rows = materialize(inputs.bronze_orders())
+    stored = lake is not None and lake.has("silver", "fact_orders") and lake.has("silver", "fact_order_items")
+    orders = inputs.fact_orders() if stored else materialize(silver.fact_orders(rows))
+    items = inputs.fact_order_items() if stored else silver.fact_order_items(rows)
+    restaurants = restaurant_360(inputs.dim_restaurants(), rows, orders, items, inputs.fact_reviews())
+    return _published(restaurants, "gold", "restaurant_360", lake)
+
+
+def build_sales_cube(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Sales with all subtotals.  Over the lake of the live tables, whose order fact
+    takes in each message once, no message is read again."""
+    inputs = Inputs(spark, base_dir, lake)
+    orders = inputs.fact_orders()
+    if lake is None or not lake.has("silver", "fact_orders"):
+        orders = materialize(orders.select("restaurant_id", "order_date", "order_type", "order_id", "customer_id", "total_amount"))
+    return _published(sales_cube(orders, inputs.dim_restaurants()), "gold", "sales_cube", lake)
+
+
 def restaurant_issue_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-restaurant counts of reviews flagging each issue."""
     return gold.restaurant_issue_breakdown(Inputs(spark, base_dir).fact_reviews())

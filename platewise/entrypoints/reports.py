@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.config import materialize
 from platewise.entrypoints.inputs import Inputs
-from platewise.plans import analytics, customer_history, payload_fields, reconciliation, review_scripts, silver
+from platewise.plans import analytics, customer_history, payload_fields, reconciliation, restaurants, review_scripts, silver
 
 
 def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,3 +221,10 @@ def payload_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews per restaurant by the script that they are written in."""
     return review_scripts.review_language_mix(Inputs(spark, base_dir).raw.reviews())
+
+
+def reorders_after_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often customers return to a restaurant after reviewing it, history included."""
+    inputs = Inputs(spark, base_dir)
+    orders = inputs.fact_orders(with_history=True).select("customer_id", "restaurant_id", "order_id", "order_timestamp")
+    return restaurants.reorders_after_review(materialize(orders), inputs.fact_reviews())

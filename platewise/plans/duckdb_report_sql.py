@@ -15,6 +15,7 @@ from platewise.plans.duckdb_sql import (
     FACT_REVIEWS_CTES,
     FACTS_CTES,
     FACTS_WITH_HISTORY_CTES,
+    _RESTAURANT_STATS,
     _mean_money,
     bronze_cte,
 )
@@ -551,3 +552,74 @@ SELECT restaurant_id, CAST(max(n) AS BIGINT) AS delivery_orders,
   CAST(max(CASE WHEN rn = (n + 1) // 2 THEN fee END) AS DECIMAL(21,2)) AS median_fee,
   CAST(min(fee) AS DECIMAL(21,2)) AS min_fee, CAST(max(fee) AS DECIMAL(21,2)) AS max_fee
 FROM ranked GROUP BY restaurant_id"""
+
+SALES_CUBE_SQL = f"""WITH {FACTS_CTES}, {DIMS_CTES},
+sales AS (
+  SELECT {_month('order_date')} AS month, d.city, lower(d.cuisine) AS cuisine, order_type, order_id, customer_id, total_amount
+  FROM fact_orders o LEFT JOIN dim_restaurants d ON o.restaurant_id = d.restaurant_id
+)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(city) = 0 THEN 'city' END,
+    CASE WHEN grouping(cuisine) = 0 THEN 'cuisine' END, CASE WHEN grouping(order_type) = 0 THEN 'order_type' END) AS grouped_by,
+  month, city, cuisine, order_type,
+  count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM sales GROUP BY CUBE (month, city, cuisine, order_type)"""
+
+RESTAURANT_360_SQL = f"""WITH {FACTS_CTES}, {FACT_REVIEWS_CTES}, {DIMS_CTES}, {_RESTAURANT_STATS},
+sold AS (
+  SELECT restaurant_id, count(DISTINCT order_id) AS total_orders, sum(total_amount) AS revenue,
+    count(DISTINCT customer_id) AS unique_customers, max(order_date) AS last_order_date
+  FROM fact_orders GROUP BY restaurant_id
+),
+repeats AS (
+  SELECT restaurant_id, count(*) AS repeat_customers FROM (
+    SELECT restaurant_id, customer_id FROM fact_orders GROUP BY ALL HAVING count(DISTINCT order_id) > 1
+  ) GROUP BY restaurant_id
+),
+cancelled AS (
+  SELECT restaurant_id, count(DISTINCT order_id) AS cancelled_orders
+  FROM bronze_orders WHERE lower(order_status) = 'cancelled' GROUP BY restaurant_id
+),
+best AS (
+  SELECT restaurant_id, item_name AS best_seller
+  FROM (SELECT restaurant_id, item_name, sum(item_quantity) AS quantity FROM fact_order_items GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY restaurant_id ORDER BY quantity DESC, item_name) = 1
+),
+measured AS (
+  SELECT d.restaurant_id, d.name, d.city, d.cuisine, coalesce(s.total_orders, 0) AS total_orders,
+    CAST(coalesce(s.revenue, 0) AS DECIMAL(20,2)) AS revenue, coalesce(s.unique_customers, 0) AS unique_customers,
+    coalesce(r.repeat_customers, 0) AS repeat_customers, s.last_order_date, coalesce(c.cancelled_orders, 0) AS cancelled_orders,
+    b.best_seller, coalesce(v.total_reviews, 0) AS total_reviews, coalesce(v.avg_rating, 0) AS average_rating
+  FROM dim_restaurants d LEFT JOIN sold s ON s.restaurant_id = d.restaurant_id
+  LEFT JOIN repeats r ON r.restaurant_id = d.restaurant_id LEFT JOIN cancelled c ON c.restaurant_id = d.restaurant_id
+  LEFT JOIN best b ON b.restaurant_id = d.restaurant_id LEFT JOIN restaurant_stats v ON v.restaurant_id = d.restaurant_id
+)
+SELECT *, CASE WHEN city IS NOT NULL
+  THEN 1 + (SELECT count(*) FROM measured o WHERE o.city = m.city AND o.revenue > m.revenue) END AS city_rank
+FROM measured m"""
+
+REORDERS_AFTER_REVIEW_SQL = f"""WITH {FACTS_WITH_HISTORY_CTES}, {FACT_REVIEWS_CTES},
+judged AS (
+  SELECT r.*, EXISTS (
+    SELECT 1 FROM fact_orders o WHERE o.customer_id = r.customer_id AND o.restaurant_id = r.restaurant_id
+      AND o.order_id <> r.order_id AND o.order_timestamp > r.written AND o.order_timestamp <= r.written + INTERVAL 720 HOUR
+  ) AS returned
+  FROM (SELECT DISTINCT *, review_timestamp AT TIME ZONE 'UTC' AS written FROM fact_reviews) r
+  WHERE customer_id IS NOT NULL AND restaurant_id IS NOT NULL
+    AND written <= (SELECT max(order_timestamp) FROM fact_orders) - INTERVAL 720 HOUR
+),
+findings AS (
+  SELECT unnest(['positive', 'neutral', 'negative', 'issue_delivery', 'issue_food_quality', 'issue_pricing', 'issue_portion_size']) AS finding
+)
+SELECT finding, count(review_id) AS reviews, count_if(returned) AS returned, count_if(returned) / nullif(count(review_id), 0) AS return_rate
+FROM findings LEFT JOIN judged ON CASE finding WHEN 'issue_delivery' THEN issue_delivery = 'true'
+  WHEN 'issue_food_quality' THEN issue_food_quality = 'true' WHEN 'issue_pricing' THEN issue_pricing = 'true'
+  WHEN 'issue_portion_size' THEN issue_portion_size = 'true' ELSE sentiment = finding END
+GROUP BY finding"""
+
+LAND_RELATIONAL_INCREMENTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS source_table, count(*) AS rows_landed, (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows, "
+    f"max({mark}) AS high_mark FROM {name}"
+    for name, mark in {
+        "restaurants": "updated_at", "menu_items": "updated_at", "reviews": "review_timestamp", "customer_changes": "changed_at"
+    }.items()
+)
