@@ -48,11 +48,22 @@ def build_fact_orders(spark: SparkSession, base_dir: str, lake: Lakehouse | None
     return lake.read("silver", "fact_orders")
 
 
-def quarantine_rejected_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def quarantine_rejected_orders(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Messages that the order fact rejects, kept with their payload and the
     rules they failed, so that they can be repaired and sent again."""
     rejected = reconciliation.rejected_orders(Inputs(spark, base_dir).raw.order_messages())
-    return _published(rejected, "silver", "rejected_orders")
+    return _published(rejected, "silver", "rejected_orders", lake)
+
+
+def repair_rejected_orders(spark: SparkSession, base_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Rejected messages whose only faults are of format, repaired and kept as a
+    table from which they can be sent again.  A ``lake`` that holds the quarantine
+    table is read instead of the topic."""
+    if lake is not None and lake.has("silver", "rejected_orders"):
+        rejected = lake.read("silver", "rejected_orders")
+    else:
+        rejected = reconciliation.rejected_orders(Inputs(spark, base_dir).raw.order_messages())
+    return _published(reconciliation.repaired_orders(rejected), "silver", "repaired_orders", lake)
 
 
 def build_fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ quarantine, revenue reconciliation, customer history and menu-item jobs."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from platewise.entrypoints import changes, layers, quality, reports
 from platewise.entrypoints.inputs import Inputs
 from platewise.plans import analytics, bronze, silver
 from platewise.plans.customer_history import city_sales_at_order_time, customer_history
-from platewise.plans.reconciliation import order_revenue_differences, rejected_orders
+from platewise.plans.reconciliation import order_revenue_differences, rejected_orders, repaired_orders
 from platewise.schemas import BRONZE_ORDER_COLUMNS
 
 
@@ -132,3 +133,39 @@ def test_menu_item_scores_count_a_review_once(spark):
         ("I2", "Tea", "R3", 1, 5.0, None, 0, 0),
         ("I9", None, None, 1, 4.0, None, 0, 1),
     ]
+
+
+def test_format_faults_are_repaired(spark):
+    """Made-up payloads, each rejected for other reasons."""
+    good = {
+        "order_id": "a", "timestamp": "2024-03-02T10:05:00", "restaurant_id": "r", "customer_id": "c", "order_type": "pickup",
+        "items": [{"item_id": "i", "name": "Crêpe \"au\" sucre", "quantity": 1, "unit_price": 2.5, "subtotal": 2.5}],
+        "total_amount": 12.5, "payment_method": "card", "order_status": "ready", "app_version": {"build": [1, None]}, "note": None,
+    }
+    faults = [
+        {},  # passes, so it is not rejected
+        {"order_status": "READY", "payment_method": "Card"},
+        {"timestamp": "02/03/2024 10:05"},
+        {"timestamp": "1709373900000"},
+        {"timestamp": 1709373900000, "total_amount": "012.50"},
+        {"total_amount": "12.5 EUR"},
+        {"total_amount": "-3"},
+        {"timestamp": "31/02/2024 10:05"},
+        {"order_status": "Refunded"},
+        {"order_status": "READY", "customer_id": None},
+        {"order_status": "READY", "items": []},
+    ]
+    payloads = [json.dumps(good | fault) for fault in faults]
+    payloads += ["[1]", "", None, '{"order_status": "READY"', payloads[1][:-1] + ', "order_status": "Ready"}']
+    rows = spark.createDataFrame(
+        [("t", 0, n, dt.datetime(2024, 3, 2), None if text is None else bytearray(text.encode())) for n, text in enumerate(payloads)],
+        "topic string, partition int, offset long, timestamp timestamp, value binary",
+    )
+    repaired = {row.offset: row for row in repaired_orders(rejected_orders(rows)).collect()}
+    assert sorted(repaired) == [1, 2, 3, 4, 15]
+    assert repaired[1].repairs == ["valid_order_status", "valid_payment_method"]
+    assert {(row.order_id, str(row.total_amount), row.payment_method, row.order_status) for row in repaired.values()} == {("a", "12.50", "card", "ready")}
+    assert len({row.order_timestamp for row in repaired.values()}) == 1
+    for offset in (1, 2, 3, 4):
+        sent = json.loads(repaired[offset].value)
+        assert {name: sent[name] for name in sent if name not in faults[offset]} == {name: good[name] for name in good if name not in faults[offset]}
