@@ -29,6 +29,9 @@ from platewise.llm.storage import Workspace
 #: Vectors that are compared with centres, or with those of a cell, at a time.
 SLICE = 1_000
 
+#: A class with more than this part of all rows is common; so there are fewer.
+COMMON = 1_000
+
 
 @dataclass(frozen=True)
 class VectorSettings:
@@ -182,6 +185,16 @@ def _compare(cosine: float):
     return run
 
 
+def _labelled(members: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``members`` with the ``labels`` of their class.  Those of common classes are
+    broadcast, so that neither many equal vectors nor many unusable ones, which
+    have no class, come together in one task."""
+    common = F.broadcast(labels.where(F.col("copies") * COMMON > rows))
+    found = members.join(common, "class", "left").where("class is null or copies is not null")
+    others = members.where("class is not null").join(common, "class", "left_anti")
+    return found.unionByName(others.join(labels, "class"))
+
+
 def group_vectors(vectors: DataFrame, settings: VectorSettings = VectorSettings()) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links`` (other rows
     linked directly), ``component_id`` (smallest id reachable) and ``kept``, true
@@ -215,7 +228,7 @@ def group_vectors(vectors: DataFrame, settings: VectorSettings = VectorSettings(
     labels = labels.join(classes.select("class", "copies"), "class").join(degrees, "class", "left")
     labels = work.save(labels, "labels")
     component = F.when(F.col("class").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
-    return members.join(labels, "class", "left").select(
+    return _labelled(members, labels, members.count()).select(
         "vec_id",
         F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
         component.alias("component_id"),
