@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from platewise.operators.joins import is_small
 from platewise.plans.restaurants import reorders_after_review, restaurant_360
 from platewise.plans.sales_cube import BREAKDOWNS, sales_cube
 
@@ -82,3 +83,9 @@ def test_who_returns_after_a_review(spark):
     assert len(found) == 7 and found["positive"] == found["neutral"] == found["issue_pricing"] == (0, 0)
     nothing = reorders_after_review(orders.limit(0), reviews).collect()
     assert [(r.reviews, r.return_rate) for r in nothing] == [(0, None)] * 7
+
+
+def test_wide_reference_rows_are_not_small(spark):
+    table = spark.createDataFrame([("a" * 90, 1), (None, 2)], "name string, id int")
+    assert is_small(table, 2, 122) and not is_small(table, 2, 121) and not is_small(table, 1)
+    assert is_small(table.limit(0), 0, 0)
