@@ -32,21 +32,21 @@ def customer_rfm(orders_fact: DataFrame) -> DataFrame:
     customer's rank among all customers (ties share the smallest rank), via
     an exact distributed rank rather than one global window.
     """
-    facts = orders_fact.filter(F.col("customer_id").isNotNull())
-    reference_day = facts.agg(F.max("order_date")).scalar()
-    per_customer = facts.groupBy("customer_id").agg(
+    per_customer = orders_fact.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("total_amount").alias("monetary"),
-    ).select(
+    )
+    # Read by the reference date, three ranks and a count: materialise it once
+    # (reliable checkpoint in the shared checkpoint folder) instead of re-deriving it.
+    per_customer = materialize(per_customer)
+    reference_day = per_customer.agg(F.max("last_order_date")).scalar()
+    per_customer = per_customer.select(
         "customer_id",
         F.datediff(reference_day, F.col("last_order_date")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
     )
-    # Read by three ranks and a count: materialise it once (reliable
-    # checkpoint in the shared checkpoint folder) instead of re-deriving it.
-    per_customer = materialize(per_customer)
     customers = per_customer.agg(F.count(F.lit(1))).scalar()
     ranked = global_rank(per_customer, "recency_days", descending=False, rank_col="_r")
     ranked = global_rank(ranked, "frequency", descending=True, rank_col="_f")
