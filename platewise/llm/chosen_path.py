@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.blocks import map_groups, outsider_blocks, single_blocks, smallest_reachable
-from platewise.llm.components import connected_components, smallest_ids
+from platewise.llm.components import connected_components, gather_links, smallest_ids
 from platewise.llm.storage import ROW_KEYS, Workspace, retain, row_keys, splittable
 from platewise.llm.wordhash import U64, mix, shingle_set
 
@@ -87,6 +87,11 @@ def _describe(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def _sketches(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The sketches of ``rows``, one per line."""
+    return np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint32).reshape(len(rows), -1)
+
+
 def _branches(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows and names of the child nodes.  A node's own name selects one hash
     position, and in a quarter of the nodes a second one."""
@@ -100,34 +105,46 @@ def _branches(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.n
     return rows, mix(nodes[rows] * U64(0x9E3779B97F4A7C15) + (places << U64(32)) + values)
 
 
-def _branch(members: DataFrame, settings: JoinSettings, roots: bool = False) -> DataFrame:
-    """``(class, node)`` one level below ``node``, or below the trees' roots."""
+def _first_level(classes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``(node, class, size)`` of the nodes below the trees' roots that hold two
+    sets or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint32).reshape(len(batch), -1)
-            if roots:
-                parents = [np.full(len(batch), mix(U64(k + 1))) for k in range(settings.trees)]
-            else:
-                parents = [batch["node"].to_numpy().view(U64)]
-            for nodes in parents:
-                rows, children = _branches(nodes, sketches)
+            sketches = _sketches(batch)
+            for k in range(settings.trees):
+                rows, children = _branches(np.full(len(batch), mix(U64(k + 1))), sketches)
                 yield pa.RecordBatch.from_arrays(
                     [batch["class"].take(pa.array(rows)), pa.array(children.view(np.int64))], ["class", "node"]
                 )
 
-    return members.mapInArrow(run, "class binary, node long")
-
-
-def _first_level(classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(node, class, size)`` of the nodes below the roots that hold two sets or more."""
-    level = _branch(classes.select("class", "sketch"), settings, roots=True)
+    level = classes.select("class", "sketch").mapInArrow(run, "class binary, node long")
     sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     return level.join(splittable(sizes), "node")
 
 
+def _descend(members: DataFrame) -> DataFrame:
+    """``members`` in the nodes that lie ``steps`` levels below their ``node``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            sketches, steps = _sketches(batch), batch["steps"].to_numpy()
+            rows, nodes = np.arange(len(batch)), batch["node"].to_numpy().view(U64)
+            for step in range(int(steps.max())):
+                on = steps[rows] > step
+                chosen, children = _branches(nodes[on], sketches[rows[on]])
+                rows = np.concatenate([rows[~on], rows[on][chosen]])
+                nodes = np.concatenate([nodes[~on], children])
+            below = batch.take(pa.array(rows))
+            yield below.set_column(below.schema.get_field_index("node"), "node", pa.array(nodes.view(np.int64)))
+
+    return members.mapInArrow(run, members.schema)
+
+
 def _leaves(members: DataFrame, classes: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
     """``(node, class, root, size, main, outsiders)`` of the nodes to compare,
     given ``(node, class, root)`` of the first level.
@@ -135,23 +152,30 @@ def _leaves(members: DataFrame, classes: DataFrame, settings: JoinSettings, work
     Sets with the same root are connected, so in each node only the ``outsiders``
     of its ``main`` root are open.  Nodes without any are dropped, and one with up
     to ``settings.leaf`` of them is compared, however large its main group is.
-    The others branch again."""
-    found = None
-    for depth in range(1, settings.levels + 1):
+    The others branch again, by as many levels at once as halving their outsiders
+    at each level would take, so that few passes reach the deepest one."""
+    columns = ["node", "class", "root", "size", "main", "outsiders"]
+    found, passes = None, 0
+    members = members.withColumn("depth", F.lit(1))
+    while True:
+        passes += 1
         groups = members.groupBy("node", "root").agg(F.count("*").alias("count"))
         sizes = groups.groupBy("node").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("most"))
         outsiders = (F.col("size") - F.col("most.count")).alias("outsiders")
         sizes = sizes.select("node", "size", F.col("most.root").alias("main"), outsiders).where("outsiders > 0")
-        level = work.save(members.join(splittable(sizes), "node"), f"level-{depth}")
-        last = depth == settings.levels
-        leaves = level if last else level.where(F.col("outsiders") <= settings.leaf)
+        level = work.save(members.join(splittable(sizes), "node"), f"level-{passes}")
+        done = (F.col("outsiders") <= settings.leaf) | (F.col("depth") >= settings.levels)
+        leaves = level.where(done).select(columns)
         found = leaves if found is None else found.unionByName(leaves)
-        large = level.where(F.col("outsiders") > settings.leaf)
-        if last or large.isEmpty():
+        large = level.where(~done)
+        if large.isEmpty():
             return found
-        roots = large.select("class", "root").distinct()
-        below = _branch(large.join(classes.select("class", "sketch"), "class"), settings)
-        members = below.distinct().join(roots, "class")
+        if passes == 1:
+            large = large.join(classes.select("class", "sketch"), "class")
+        halvings = F.floor(F.log2(F.col("outsiders") / settings.leaf)).cast("int")
+        steps = F.least(F.greatest(halvings, F.lit(1)), settings.levels - F.col("depth"))
+        large = large.select("node", "class", "root", "sketch", "depth", steps.alias("steps"))
+        members = _descend(large).withColumn("depth", F.col("depth") + F.col("steps")).drop("steps")
 
 
 def _agreement(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
@@ -159,7 +183,7 @@ def _agreement(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
     compared in it (elsewhere 0), the classes in the order of the rows, and the
     number of positions."""
     classes = np.array(group["class"].to_pylist(), dtype=object)
-    sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint32).reshape(len(classes), -1)
+    sketches = _sketches(group)
     side = group["side"].to_numpy()
     count, width = sketches.shape
     if count <= 32:
@@ -301,20 +325,21 @@ def group_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings())
     crowded = members.where(F.col("size") > settings.leaf).select("class")
     active = near.select(F.col("a").alias("class")).union(crowded).distinct()
     sets = work.save(_full_sets(docs, classes.join(splittable(active), "class", "left_semi"), settings), "sets")
-    links = work.save(_confirmed(near.where("b is not null"), sets, settings.percent), "links")
-
-    joined = connected_components(links, work, "first-pass").withColumnRenamed("node", "class")
+    # Groups of the first pass only save comparisons, so they need not be complete.
+    links = gather_links(_confirmed(near.where("b is not null"), sets, settings.percent), work, "first-pass", steps=1)
+    joined = links.groupBy(F.col("high").alias("class")).agg(F.min("low").alias("root"))
     rooted = sets.select("class").distinct().join(joined, "class", "left")
     rooted = members.select("node", "class").join(
         splittable(rooted.select("class", F.coalesce("root", "class").alias("root"))), "class"
     )
+    rooted = work.save(rooted, "rooted")
     leaves = _leaves(rooted, classes, settings, work).join(sets.select("class", "sketch"), "class")
     leaves = leaves.withColumn("outside", F.col("root") != F.col("main"))
     groups = outsider_blocks(leaves, "node", "class", settings.leaf)
-    undecided = work.save(map_groups(groups, _undecided(settings), "group long, side int, class binary"), "undecided")
+    undecided = map_groups(groups, _undecided(settings), "group long, side int, class binary")
     late = undecided.join(sets.select("class", "shingles"), "class")
-    links = links.union(work.save(map_groups(late, _exact_links(settings), "a binary, b binary"), "late-links"))
-    labels = work.save(smallest_ids(firsts, connected_components(links, work, "second-pass")), "labels")
+    links = links.toDF("a", "b").union(map_groups(late, _exact_links(settings), "a binary, b binary"))
+    labels = smallest_ids(firsts, connected_components(links, work, "second-pass"))
     component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.join(labels, "class", "left").select(
         "doc_id",

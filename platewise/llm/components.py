@@ -20,16 +20,17 @@ PART = 1_000
 HEAVY_NODES = 100_000
 
 
-def connected_components(links: DataFrame, work: Workspace, label: str = "components") -> DataFrame:
-    """``(node, root)`` for every node of ``links(a, b)``; the root is the
-    smallest node that can be reached.  Nodes without links are absent.
+def gather_links(links: DataFrame, work: Workspace, label: str, steps: int | None = None) -> DataFrame:
+    """``(high, low)``: links that connect the same nodes as ``links(a, b)``, moved
+    to the smallest node of each group.
 
     A node with very many smaller neighbours has them tied part by part, and the
-    parts' smallest ones in the next step."""
+    parts' smallest ones in the next step.  After a given number of ``steps`` a
+    group may still have several centres."""
     high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     stars = work.save(links.select(high, low).where("high <> low").distinct(), f"{label}-0")
     step, before = 0, None
-    while (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()) != before and now[0]:
+    while step != steps and (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()) != before and now[0]:
         step, before = step + 1, now
         # At most HEAVY_NODES nodes can have more neighbours than this.
         limit = max(PART, now[0] // HEAVY_NODES + 1)
@@ -46,6 +47,13 @@ def connected_components(links: DataFrame, work: Workspace, label: str = "compon
         tied = tied.select("link.high", F.col("link.least").alias("low")).where("high <> low").distinct()
         stars = work.save(tied, f"{label}-{step}")
         work.drop(f"{label}-{step - 1}")
+    return stars
+
+
+def connected_components(links: DataFrame, work: Workspace, label: str = "components") -> DataFrame:
+    """``(node, root)`` for every node of ``links(a, b)``; the root is the
+    smallest node that can be reached.  Nodes without links are absent."""
+    stars = gather_links(links, work, label)
     roots = stars.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return stars.select(F.col("high").alias("node"), F.col("low").alias("root")).union(roots)
 
