@@ -66,7 +66,7 @@ def test_failing_model_calls_are_retried_then_raised(monkeypatch):
             raise OSError("temporary")
         return "{}"
 
-    assert classify._call_with_retry(flaky, "x", 3) == "{}"
+    assert classify.call_with_retry(flaky, "x", 3) == "{}"
     calls.clear()
 
     def broken(text):
@@ -74,7 +74,7 @@ def test_failing_model_calls_are_retried_then_raised(monkeypatch):
         raise OSError("down")
 
     try:
-        classify._call_with_retry(broken, "x", 2)
+        classify.call_with_retry(broken, "x", 2)
         raise AssertionError("expected a failure")
     except OSError:
         assert len(calls) == 2
