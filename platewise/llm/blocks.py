@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def outsider_blocks(rows: DataFrame, cell: str, member: str, limit: int) -> DataFrame:
+def outsider_blocks(rows: DataFrame, cell: str, member: str, limit: int | Column) -> DataFrame:
     """``rows`` with ``group`` (a 64-bit name) and ``side``, so that each pair of
     members of a cell of which at least one is an outsider meets in some group.
 
@@ -23,7 +23,7 @@ def outsider_blocks(rows: DataFrame, cell: str, member: str, limit: int) -> Data
     whether they are ``outside``.  All pairs of a group with side 0 are to be
     compared.  Where a cell has more than ``limit`` members, each block of its
     outsiders (side 1) meets each block of all members (side 2), so a large cell
-    with few outsiders is dealt out about once."""
+    with few outsiders is dealt out about once.  ``limit`` may differ by cell."""
     members = F.ceil(F.col("size") / limit).cast("int")
     strangers = F.ceil(F.col("outsiders") / limit).cast("int")
     both = F.when(F.col("outside"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(2)))

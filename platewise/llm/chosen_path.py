@@ -3,8 +3,9 @@
 A document is the set of its word shingles, sketched by minwise hashes.  In each
 of several independent trees, documents branch by the value of a few hash
 positions that the path so far selects: similar documents tend to take the same
-branches.  Nodes that are still large branch again; the others are compared
-exhaustively by sketch, and promising pairs are confirmed on their full sets.
+branches.  Nodes that are still large branch again, within one task's memory if
+they fit it; the others are compared exhaustively by sketch, and promising pairs
+are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.blocks import map_groups, outsider_blocks, single_blocks, smallest_reachable
@@ -45,6 +46,12 @@ class JoinSettings:
     hashes: int = 64
     fine_hashes: int = 256
 
+    @property
+    def room(self) -> int:
+        """Most sets of a node that branches in one task (with fine sketches, about
+        1 KB a set)."""
+        return 25 * self.leaf
+
     def promising(self, hashes: int) -> float:
         """Four standard errors below the threshold, for sketches this long."""
         share = self.percent / 100
@@ -146,15 +153,16 @@ def _descend(members: DataFrame) -> DataFrame:
 
 
 def _leaves(members: DataFrame, classes: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
-    """``(node, class, root, size, main, outsiders)`` of the nodes to compare,
-    given ``(node, class, root)`` of the first level.
+    """``(node, class, root, depth, size, main, outsiders)`` of the nodes to
+    compare, given ``(node, class, root)`` of the first level.
 
     Sets with the same root are connected, so in each node only the ``outsiders``
     of its ``main`` root are open.  Nodes without any are dropped, and one with up
     to ``settings.leaf`` of them is compared, however large its main group is.
-    The others branch again, by as many levels at once as halving their outsiders
-    at each level would take, so that few passes reach the deepest one."""
-    columns = ["node", "class", "root", "size", "main", "outsiders"]
+    Others are ready once one task has room for them.  Larger ones branch again, by
+    as many levels at once as halving them to that size would take, and by more in
+    each later pass, so that few passes reach the deepest one."""
+    columns = ["node", "class", "root", "depth", "size", "main", "outsiders"]
     found, passes = None, 0
     members = members.withColumn("depth", F.lit(1))
     while True:
@@ -164,7 +172,7 @@ def _leaves(members: DataFrame, classes: DataFrame, settings: JoinSettings, work
         outsiders = (F.col("size") - F.col("most.count")).alias("outsiders")
         sizes = sizes.select("node", "size", F.col("most.root").alias("main"), outsiders).where("outsiders > 0")
         level = work.save(members.join(splittable(sizes), "node"), f"level-{passes}")
-        done = (F.col("outsiders") <= settings.leaf) | (F.col("depth") >= settings.levels)
+        done = ~_is_crowded(settings) | (F.col("size") <= settings.room)
         leaves = level.where(done).select(columns)
         found = leaves if found is None else found.unionByName(leaves)
         large = level.where(~done)
@@ -172,19 +180,20 @@ def _leaves(members: DataFrame, classes: DataFrame, settings: JoinSettings, work
             return found
         if passes == 1:
             large = large.join(classes.select("class", "sketch"), "class")
-        halvings = F.floor(F.log2(F.col("outsiders") / settings.leaf)).cast("int")
-        steps = F.least(F.greatest(halvings, F.lit(1)), settings.levels - F.col("depth"))
+        halvings = F.floor(F.log2(F.col("size") / settings.room)).cast("int")
+        steps = F.least(F.greatest(halvings, F.lit(passes)), settings.levels - F.col("depth"))
         large = large.select("node", "class", "root", "sketch", "depth", steps.alias("steps"))
         members = _descend(large).withColumn("depth", F.col("depth") + F.col("steps")).drop("steps")
 
 
-def _agreement(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
+def _is_crowded(settings: JoinSettings) -> Column:
+    """Nodes with too many outsiders to compare that can branch again."""
+    return (F.col("outsiders") > settings.leaf) & (F.col("depth") < settings.levels)
+
+
+def _agreement(sketches: np.ndarray, side: np.ndarray) -> np.ndarray:
     """Share of equal sketch positions for all pairs of a group that are to be
-    compared in it (elsewhere 0), the classes in the order of the rows, and the
-    number of positions."""
-    classes = np.array(group["class"].to_pylist(), dtype=object)
-    sketches = _sketches(group)
-    side = group["side"].to_numpy()
+    compared in it, elsewhere 0."""
     count, width = sketches.shape
     if count <= 32:
         alike = (sketches[:, None] == sketches).mean(axis=2)
@@ -196,7 +205,7 @@ def _agreement(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
     np.fill_diagonal(alike, 0)
     if side[0] != 0:
         alike[side[:, None] == side] = 0
-    return alike, classes, width
+    return alike
 
 
 def _nearest(settings: JoinSettings):
@@ -204,8 +213,9 @@ def _nearest(settings: JoinSettings):
     before it that look similar enough, or null."""
 
     def run(group: pa.Table) -> pa.Table | None:
-        alike, classes, width = _agreement(group)
-        active = np.flatnonzero((alike >= settings.promising(width)).any(axis=1))
+        classes, sketches = np.array(group["class"].to_pylist(), dtype=object), _sketches(group)
+        alike = _agreement(sketches, group["side"].to_numpy())
+        active = np.flatnonzero((alike >= settings.promising(sketches.shape[1])).any(axis=1))
         if not len(active):
             return None
         partners = []
@@ -218,21 +228,72 @@ def _nearest(settings: JoinSettings):
     return run
 
 
-def _undecided(settings: JoinSettings):
+def _open_rows(sketches: np.ndarray, roots: np.ndarray, side: np.ndarray, settings: JoinSettings) -> np.ndarray:
     """The sets of a group that have a promising partner to which no confirmed
     links lead yet."""
+    if (roots == roots[0]).all():
+        return np.empty(0, np.int64)
+    promising = _agreement(sketches, side) >= settings.promising(sketches.shape[1])
+    return np.flatnonzero((promising & (roots[:, None] != roots)).any(axis=1))
 
-    def run(group: pa.Table) -> pa.Table | None:
-        roots = np.array(group["root"].to_pylist(), dtype=object)
-        if (roots == roots[0]).all():
-            return None
-        alike, _, width = _agreement(group)
-        open_rows = ((alike >= settings.promising(width)) & (roots[:, None] != roots)).any(axis=1)
-        return group.select(["group", "side", "class"]).filter(pa.array(open_rows)) if open_rows.any() else None
+
+def _undecided(settings: JoinSettings):
+    """The open rows of a group, or of the groups below it if it is a crowded node."""
+
+    def run(group: pa.Table) -> pa.Table:
+        roots = np.unique(np.array(group["root"].to_pylist(), dtype=object), return_inverse=True)[1]
+        names, side = group["group"].to_numpy(), group["side"].to_numpy()
+        if group["crowded"][0].as_py():
+            names, side, rows = _branch_here(group, roots, settings)
+        else:
+            rows = _open_rows(_sketches(group), roots, side, settings)
+            names, side = names[rows], side[rows]
+        return pa.table({"group": names, "side": side, "class": group["class"].take(pa.array(rows))})
 
     return run
 
 
+def _branch_here(node: pa.Table, roots: np.ndarray, settings: JoinSettings) -> tuple[np.ndarray, ...]:
+    """Names, sides and rows: the open rows of the groups below a crowded node.
+    It takes the same paths here as larger ones do on the cluster."""
+    sketches = _sketches(node)
+    rows, nodes = np.arange(len(node)), node["node"].to_numpy().view(U64)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64))]
+    for depth in range(node["depth"][0].as_py(), settings.levels + 1):
+        order = np.argsort(nodes, kind="stable")
+        rows, nodes = rows[order], nodes[order]
+        crowded = np.zeros(len(rows), bool)
+        edges = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1], [True]]))
+        shared = np.flatnonzero(np.diff(edges) > 1)
+        for start, end in zip(edges[shared], edges[shared + 1], strict=True):
+            members = rows[start:end]
+            outsiders = members[roots[members] != np.bincount(roots[members]).argmax()]
+            if len(outsiders) > settings.leaf and depth < settings.levels:
+                crowded[start:end] = True
+                continue
+            for place, (group, side) in enumerate(_blocks(members, outsiders, settings.leaf)):
+                chosen = _open_rows(sketches[group], roots[group], side, settings)
+                name = mix(nodes[start : start + 1] + U64(place)).view(np.int64)
+                found.append((np.repeat(name, len(chosen)), side[chosen], group[chosen]))
+        if not crowded.any():
+            break
+        chosen, children = _branches(nodes[crowded], sketches[rows[crowded], : settings.hashes])
+        rows, nodes = rows[crowded][chosen], children
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def _blocks(members: np.ndarray, outsiders: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of rows and their sides in which each outsider meets all members,
+    as ``outsider_blocks`` deals them."""
+    if len(members) <= limit:
+        yield members, np.zeros(len(members), np.int32)
+        return
+    for i in range(0, len(outsiders), limit):
+        for k in range(0, len(members), limit):
+            one, two = outsiders[i : i + limit], members[k : k + limit]
+            yield np.concatenate([one, two]), np.repeat(np.array([1, 2], np.int32), [len(one), len(two)])
+
+
 def _shared_shingles(sets: list[np.ndarray], cells: int = 20_000_000) -> np.ndarray:
     """Sizes of the intersections of all pairs of sets, by products of incidence
     matrices with up to ``cells`` cells each."""
@@ -334,8 +395,10 @@ def group_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings())
     )
     rooted = work.save(rooted, "rooted")
     leaves = _leaves(rooted, classes, settings, work).join(sets.select("class", "sketch"), "class")
-    leaves = leaves.withColumn("outside", F.col("root") != F.col("main"))
-    groups = outsider_blocks(leaves, "node", "class", settings.leaf)
+    leaves = leaves.withColumn("outside", F.col("root") != F.col("main")).withColumn("crowded", _is_crowded(settings))
+    # Crowded nodes that are left fit one task, which branches them.
+    limit = F.when(F.col("crowded"), settings.room).otherwise(settings.leaf)
+    groups = outsider_blocks(leaves, "node", "class", limit)
     undecided = map_groups(groups, _undecided(settings), "group long, side int, class binary")
     late = undecided.join(sets.select("class", "shingles"), "class")
     links = links.toDF("a", "b").union(map_groups(late, _exact_links(settings), "a binary, b binary"))
