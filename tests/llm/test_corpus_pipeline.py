@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from platewise.llm import chosen_path
 from platewise.llm.storage import Workspace
 
 SYLLABLES = {"aa": ["tho", "ring", "ness", "wa", "ly"], "bb": ["keit", "sch", "ung", "zu", "ber"]}
@@ -33,6 +34,18 @@ def test_pipeline_returns_whole_texts_and_no_copies(spark):
     assert len({row.doc_id for row in kept}) > 0.7 * len(texts)
 
 
+def test_texts_with_a_common_passage_are_told_apart_within_tasks(spark, monkeypatch):
+    pick = random.Random(22)
+    passage = sentence(pick, "aa", 70)
+    rows = [(k, f"{passage} {sentence(pick, 'aa', 30)}") for k in range(400)]
+    rows += [(500 + k, f"{rows[k][1]} zu") for k in range(20)]
+    branched, descend = [], chosen_path._descend
+    monkeypatch.setattr(chosen_path, "_descend", lambda members: branched.append(members.count()) or descend(members))
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(400))
+    assert not branched
+
+
 def test_no_documents(spark):
     folder = Workspace(spark, "test").path("tables")
     schema = "doc_id long, text string, lang string, source string, n_chars long"
